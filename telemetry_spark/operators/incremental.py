@@ -85,10 +85,12 @@ def slice_by_windows(rows: DataFrame, windows: DataFrame, time_col: str,
 
     ``windows`` has one row per source, so the join is an equi-join on the
     source keys with the range as a residual predicate; adaptive execution
-    broadcasts the windows once their size is known.  Optional literal
+    broadcasts the windows once their size is known.  The planned window
+    replaces any requested window the rows carry from their fetch.  Optional literal
     ``bounds`` (earliest start, latest end) filter rows before the join.
     """
     w = windows.where("planned").select(*keys, "window_start", "window_end")
+    rows = rows.drop("window_start", "window_end")
     if bounds is not None:
         rows = rows.where((F.col(time_col) >= F.lit(bounds[0])) & (F.col(time_col) < F.lit(bounds[1])))
     joined = rows.join(w, on=list(keys), how="inner")
