@@ -74,6 +74,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, (float, np.floating)):
         return float(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, datetime.datetime):
         ts = pd.Timestamp(v)
         return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).to_pydatetime()
