@@ -10,6 +10,7 @@ from telemetry_spark.functions.timefmt import readable
 from telemetry_spark.operators import incremental as INC
 from telemetry_spark.operators.flatten import metric_point_occurrences
 from telemetry_spark.plans.common import AS_OF_MS, captures, distinct_events, metric_points, table
+from telemetry_spark.plans.sql_fragments import EVENT_ROWS, METRIC_OCCURRENCES
 
 
 def all_sources(spark: SparkSession, data_dir: str, with_searches: bool = True) -> DataFrame:
@@ -77,3 +78,51 @@ def checkpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("controller", "application", "datatype", "lastruntimestamp",
                       readable(F.col("lastruntimestamp")).alias("readable"),
                       F.when(counted, F.coalesce("_pending", F.lit(0))).alias("pending"))
+
+
+# DuckDB statements restating some of these jobs over the raw tables.
+SOURCES_SQL = """
+src AS (
+  SELECT DISTINCT controller, application, 'MetricData' AS datatype FROM metric_payloads
+  UNION SELECT DISTINCT controller, application, 'EventData' FROM event_payloads
+  UNION SELECT DISTINCT account, 'AnalyticsSearches', 'AnalyticsData' FROM search_pages),
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, lower(datatype) AS t,
+              max(lastruntimestamp) AS checkpoint FROM checkpoints GROUP BY ALL),
+w AS (SELECT src.*, coalesce(checkpoint, 1793491200000 - 172800000) AS window_start FROM src
+      LEFT JOIN cp ON lower(src.controller) = c AND lower(src.application) = a AND lower(src.datatype) = t)"""
+
+PLAN_WINDOWS_SQL = f"""WITH {SOURCES_SQL}
+SELECT controller, application, datatype, window_start,
+       least(1793491200000 - 300000, window_start + 1209600000) AS window_end,
+       least(1793491200000 - 300000, window_start + 1209600000) > window_start AS planned
+FROM w"""
+
+BACKFILL_WINDOWS_SQL = f"""WITH {SOURCES_SQL},
+k AS (SELECT controller, application, datatype, window_start AS s, unnest(range(0, 100)) AS k FROM w
+      WHERE datatype <> 'AnalyticsData')
+SELECT controller, application, datatype, CAST(k AS INTEGER) AS k, s + k * 1209600000 AS window_start,
+       least(s + (k + 1) * 1209600000, 1793491200000 - 300000) AS window_end
+FROM k WHERE s + k * 1209600000 < 1793491200000 - 300000"""
+
+ADVANCE_CHECKPOINTS_SQL = f"""WITH {SOURCES_SQL},
+done AS (SELECT controller, application, datatype,
+                least(1793491200000 - 300000, window_start + 1209600000) AS window_end
+         FROM w WHERE datatype = 'MetricData'
+           AND least(1793491200000 - 300000, window_start + 1209600000) > window_start)
+SELECT coalesce(k.controller, done.controller) AS controller, coalesce(k.application, done.application) AS application,
+       coalesce(k.datatype, done.datatype) AS datatype, coalesce(done.window_end, k.lastruntimestamp) AS lastruntimestamp
+FROM checkpoints k FULL OUTER JOIN done
+  ON lower(k.controller) = lower(done.controller) AND lower(k.application) = lower(done.application)
+ AND lower(k.datatype) = lower(done.datatype)"""
+
+CHECKPOINT_STATUS_SQL = f"""WITH {METRIC_OCCURRENCES}, {EVENT_ROWS}
+SELECT k.controller, k.application, k.datatype, k.lastruntimestamp,
+       strftime(make_timestamp(k.lastruntimestamp * 1000), '%Y-%m-%d_%H:%M:%S') || '_UTC' AS readable,
+       CASE lower(k.datatype)
+         WHEN 'metricdata' THEN (SELECT count(*) FROM metric m WHERE lower(m.controller) = lower(k.controller)
+                                 AND lower(m.application) = lower(k.application)
+                                 AND m.starttimeinmillis >= k.lastruntimestamp)
+         WHEN 'eventdata' THEN (SELECT count(*) FROM event e WHERE lower(e.controller) = lower(k.controller)
+                                AND lower(e.application) = lower(k.application)
+                                AND e.eventtime >= k.lastruntimestamp) END AS pending
+FROM checkpoints k"""

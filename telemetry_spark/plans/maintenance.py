@@ -17,6 +17,7 @@ from telemetry_spark.operators.flatten import flatten_baselines, flatten_events,
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.operators.searches import kept_result_rows
 from telemetry_spark.plans.common import CUTOFF_MS, captures, distinct_events, metric_points
+from telemetry_spark.plans.sql_fragments import EVENT_ROWS, METRIC_OCCURRENCES
 from telemetry_spark.session import new_work_dir
 from telemetry_spark.sinks import files
 from telemetry_spark.sources import payloads as P
@@ -142,3 +143,45 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = metric_points(spark, data_dir)
     path = files.write_csv(pts, new_work_dir(spark, "write_csv"), "metric")
     return files.read_csv(spark, path, pts.schema)
+
+
+# DuckDB statements restating some of these jobs over the raw tables.
+BASELINE_ROWS = """
+bl AS (
+  SELECT p.request_id, p.fetched_at, p.controller, p.application, p.baseline_id, unnest(j) AS s,
+         generate_subscripts(j, 1) AS series_no
+  FROM (SELECT *, from_json(body, '[{"metricId":"BIGINT","dataTimeslices":[{"startTime":"BIGINT","metricValue":{"value":"BIGINT"}}]}]') AS j
+        FROM baseline_payloads WHERE json_valid(body) AND json_type(body) = 'ARRAY') p),
+bt AS (SELECT request_id, fetched_at, controller, application, baseline_id, series_no,
+              coalesce(s.metricId, 0) AS metricid, unnest(s.dataTimeslices) AS t,
+              generate_subscripts(s.dataTimeslices, 1) AS slice_no FROM bl WHERE s IS NOT NULL),
+baseline AS (SELECT controller, application, baseline_id, metricid, coalesce(t.startTime, 0) AS starttimeinmillis
+             FROM bt WHERE t.metricValue IS NOT NULL
+             GROUP BY ALL)"""
+
+TABLE_STATS_SQL = f"""WITH {METRIC_OCCURRENCES}, {EVENT_ROWS}, {BASELINE_ROWS}
+SELECT 'metric' AS table_name, controller, application, min(starttimeinmillis) AS oldest,
+       max(starttimeinmillis) AS newest, count(*) AS row_count FROM metric GROUP BY ALL
+UNION ALL
+SELECT 'baseline', controller, application, min(starttimeinmillis), max(starttimeinmillis), count(*)
+FROM baseline GROUP BY ALL
+UNION ALL
+SELECT 'event', controller, application, min(eventtime), max(eventtime), count(*) FROM event GROUP BY ALL"""
+
+SELECT_SQL_SQL = f"""WITH {METRIC_OCCURRENCES}
+{METRIC_ONE_MIN_SQL}"""
+
+PURGE_ROWS_SQL = f"""WITH {METRIC_OCCURRENCES}
+SELECT controller, application, count(*) FILTER (WHERE starttimeinmillis > 1792022400000) AS deleted,
+       count(*) FILTER (WHERE NOT (starttimeinmillis > 1792022400000)) AS kept
+FROM metric GROUP BY ALL"""
+
+LEGACY_CSV_LAYOUT_SQL = f"""WITH {EVENT_ROWS}
+SELECT controller, application, id,
+  concat_ws(', ', coalesce('"' || controller || '"', ''), coalesce('"' || application || '"', ''),
+            CAST(id AS VARCHAR), CAST(eventtime AS VARCHAR), coalesce('"' || type || '"', ''),
+            coalesce('"' || subtype || '"', ''), coalesce('"' || severity || '"', ''),
+            coalesce('"' || summary || '"', ''), CAST(triggeredentityid AS VARCHAR),
+            coalesce('"' || triggeredentityname || '"', ''), coalesce('"' || triggeredentitytype || '"', ''),
+            '"' || strftime(eventtimestamp, '%a %b %d %H:%M:%S UTC %Y') || '"') AS line
+FROM event"""
