@@ -9,6 +9,7 @@ from telemetry_spark.operators import selection as SE
 from telemetry_spark.operators.flatten import drop_missing_metrics
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.plans.common import captures, distinct_events, table
+from telemetry_spark.plans.sql_fragments import EVENT_ROWS
 from telemetry_spark.sources import payloads as P
 
 # Event filter of the payments rule: types of interest and the severities kept.
@@ -88,3 +89,64 @@ def route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return (ruled.groupBy(target.alias("target_table"), "controller", "application")
             .agg(F.count(F.lit(1)).alias("rows")))
 
+
+
+# DuckDB statements restating some of these jobs over the raw tables.
+EVENT_RULES = """
+esrc AS (SELECT DISTINCT controller, application FROM event),
+ruled AS (
+  SELECT s.controller, s.application, arg_min(r.event_table, (r.is_regex, r.ordinal)) AS event_table,
+         arg_min(r.ordinal, (r.is_regex, r.ordinal)) AS rule_ordinal
+  FROM esrc s JOIN app_rules r
+    ON (r.controller IS NULL OR r.controller = s.controller)
+   AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+        OR (r.is_regex AND regexp_full_match(s.application, r.name)))
+  GROUP BY ALL)"""
+
+ROUTE_TABLES_SQL = f"""WITH {EVENT_ROWS}, {EVENT_RULES}
+SELECT coalesce(event_table, 'event') AS target_table, controller, application, count(*) AS rows
+FROM event JOIN ruled USING (controller, application) GROUP BY ALL"""
+
+FILTER_EVENTS_SQL = f"""WITH {EVENT_ROWS}
+SELECT controller, application, id, type, severity, eventtime FROM event
+WHERE type IN (SELECT event_type FROM event_catalog
+               WHERE event_type IN ('TXN_ERROR', 'TXN_SLOW', 'TXN_VERY_SLOW', 'HEALTH_OPEN_CRIT', 'NOT_A_TYPE'))
+  AND severity IN ('WARN', 'ERROR')"""
+
+LISTED = """
+lst AS (SELECT controller, listed_at, snapshot_id,
+               from_json(body, '{"analyticsApplication":{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"},"apiMonitoringApplications":[{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"}],"apmApplications":[{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"}],"cloudMonitoringApplication":{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"},"dbMonApplication":{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"},"eumWebApplications":[{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"}],"mobileAppContainers":[{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"}],"simApplication":{"name":"VARCHAR","id":"BIGINT","active":"BOOLEAN"}}') AS j
+        FROM app_listings),
+apps AS (SELECT controller, listed_at, snapshot_id,
+                flatten([[j.analyticsApplication], coalesce(j.apiMonitoringApplications, []),
+                         coalesce(j.apmApplications, []), [j.cloudMonitoringApplication], [j.dbMonApplication],
+                         coalesce(j.eumWebApplications, []), coalesce(j.mobileAppContainers, []),
+                         [j.simApplication]]) AS l FROM lst),
+ex AS (SELECT controller, listed_at, snapshot_id, unnest(l) AS a, generate_subscripts(l, 1) AS pos FROM apps),
+listed AS (SELECT controller, a.name AS name, arg_max(coalesce(a.id, 0), (listed_at, snapshot_id, pos)) AS id
+           FROM ex WHERE a IS NOT NULL AND coalesce(a.active, false) GROUP BY ALL)"""
+
+UNION_APPLICATIONS_SQL = f"""WITH {LISTED}
+SELECT controller, name, id FROM listed"""
+
+ATTACH_APPLICATION_IDS_SQL = f"""WITH {LISTED}
+SELECT s.controller, s.application, coalesce(l.id, -1) AS application_id
+FROM (SELECT DISTINCT controller, application FROM metric_payloads) s
+LEFT JOIN listed l ON l.controller = s.controller AND l.name = s.application"""
+
+RESOLVE_APPLICATIONS_SQL = f"""WITH {LISTED},
+ex_rules AS (SELECT controller, name AS application, min(ordinal) AS rule_ordinal FROM app_rules
+             WHERE NOT is_regex AND controller IS NOT NULL GROUP BY ALL),
+unc AS (SELECT l.controller, l.name FROM listed l WHERE l.name <> ''
+        AND NOT EXISTS (SELECT 1 FROM ex_rules e WHERE e.controller = l.controller
+                        AND lower(e.application) = lower(l.name))),
+rx AS (SELECT u.controller, u.name AS application, min(r.ordinal) AS rule_ordinal FROM unc u JOIN app_rules r
+       ON r.is_regex AND (r.controller IS NULL OR r.controller = u.controller)
+      AND regexp_full_match(u.name, r.name) GROUP BY ALL)
+SELECT controller, application, rule_ordinal, false AS is_regex FROM ex_rules
+UNION ALL SELECT controller, application, rule_ordinal, true FROM rx"""
+
+SELECT_BASELINES_SQL = """
+SELECT controller, application, arg_max(id, ordinal) AS id, arg_max(name, ordinal) AS name,
+       arg_max(seasonality, ordinal) AS seasonality, arg_max(number_of_days, ordinal) AS number_of_days
+FROM baseline_defs WHERE default_baseline GROUP BY ALL"""
