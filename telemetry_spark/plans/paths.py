@@ -52,3 +52,54 @@ def match_metric_paths(spark: SparkSession, data_dir: str,
     hits = PA.match_paths(distinct, pats, path_col="metricpath")
     return (hits.groupBy("controller", "application", "metricid", "metricpath")
             .agg(F.count(F.lit(1)).cast("int").alias("pattern_count")))
+
+
+# DuckDB statements restating some of these jobs over the raw tables.
+LEAF_PATHS = """
+walk AS (
+  SELECT * FROM (
+    WITH RECURSIVE t(node_id, controller, application, node_type, ordinal, segs) AS (
+      SELECT node_id, controller, application, node_type, ordinal, [name] FROM metric_tree WHERE parent_id IS NULL
+      UNION ALL
+      SELECT c.node_id, t.controller, t.application, c.node_type, c.ordinal, list_append(t.segs, c.name)
+      FROM t JOIN metric_tree c ON c.parent_id = t.node_id)
+    SELECT * FROM t)),
+leaves AS (SELECT node_id, controller, application, array_to_string(segs, '|') AS path,
+                  CAST(len(segs) AS INTEGER) AS depth, ordinal, segs FROM walk WHERE node_type = 'leaf')"""
+
+WALK_METRIC_TREE_SQL = f"""WITH {LEAF_PATHS}
+SELECT node_id, controller, application, path, depth FROM leaves
+WHERE len(segs) >= 2 AND segs[1] = 'Transactions' AND segs[2] = 'web'"""
+
+PATH_GRAPH_SQL = f"""WITH {LEAF_PATHS},
+v AS (SELECT controller, application, path, ordinal, len(segs) AS n, unnest(segs) AS segment,
+             CAST(generate_subscripts(segs, 1) - 1 AS INTEGER) AS position FROM leaves)
+SELECT controller, application, position, segment, count(*) FILTER (WHERE position > 0) AS incoming,
+       count(*) FILTER (WHERE position < n - 1) AS outgoing, arg_min(path, (ordinal, path)) AS first_path,
+       bool_or(position = n - 1) AS ends_here
+FROM v GROUP BY ALL"""
+
+COMPRESS_PATHS_SQL = f"""WITH {LEAF_PATHS},
+v AS (SELECT controller, application, path, ordinal, len(segs) AS n, unnest(segs) AS segment,
+             CAST(generate_subscripts(segs, 1) - 1 AS INTEGER) AS position FROM leaves),
+g AS (SELECT controller, application, position, segment, arg_min(path, (ordinal, path)) AS first_path,
+             bool_or(position = n - 1) AS ends_here FROM v GROUP BY ALL)
+SELECT DISTINCT controller, application,
+       array_to_string(list_transform(string_split(first_path, '|'),
+                                      lambda s, i: CASE WHEN i - 1 = position THEN '*' ELSE s END), '|') AS pattern
+FROM g WHERE position > 0 AND segment <> '*' AND NOT ends_here"""
+
+MATCH_METRIC_PATHS_SQL = """
+WITH s AS (
+  SELECT DISTINCT p.controller, p.application, coalesce(x.metricId, 0) AS metricid, x.metricPath AS metricpath
+  FROM (SELECT controller, application,
+               unnest(from_json(body, '[{"metricId":"BIGINT","metricPath":"VARCHAR"}]')) AS x
+        FROM metric_payloads WHERE json_valid(body) AND json_type(body) = 'ARRAY') p
+  WHERE x IS NOT NULL AND x.metricPath IS NOT NULL),
+pats AS (SELECT unnest(['Service Health|*', 'Transactions|web|*|Average Response Time (ms)',
+                        'Infrastructure|web|Nodes|*|CPU|Busy %']) AS pattern),
+m AS (SELECT s.*, pattern FROM s, pats
+      WHERE len(string_split(metricpath, '|')) = len(string_split(pattern, '|'))
+        AND list_bool_and(list_transform(list_zip(string_split(metricpath, '|'), string_split(pattern, '|')),
+                                         lambda z: z[2] = '*' OR z[1] = z[2])))
+SELECT controller, application, metricid, metricpath, CAST(count(*) AS INTEGER) AS pattern_count FROM m GROUP BY ALL"""
