@@ -27,6 +27,7 @@ from telemetry_spark.operators.flatten import (EVENT_KEY, METRIC_KEY, drop_missi
                                                flatten_events, flatten_metrics, purge_empty_baselines)
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.plans.common import AS_OF_MS, captures, table
+from telemetry_spark.plans.sql_fragments import EVENT_ROWS, EVENT_RULES_FILTER, METRIC_OCCURRENCES, METRIC_RULES
 from telemetry_spark.session import new_work_dir
 from telemetry_spark.sinks import control, files
 from telemetry_spark.sources import payloads as P
@@ -244,3 +245,33 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("_rejected")).alias("rejected"),
                  F.count_if(~F.col("_rejected") & F.col("truncated")).alias("truncated")))
 
+
+
+# DuckDB statements restating what the batch loads write.
+
+_WINDOWS = """
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, lower(datatype) AS t,
+              max(lastruntimestamp) AS checkpoint FROM checkpoints GROUP BY ALL),
+win AS (SELECT s.controller, s.application, coalesce(checkpoint, 1793491200000 - 172800000) AS ws
+        FROM (SELECT DISTINCT controller, application FROM {payloads}) s
+        LEFT JOIN cp ON lower(s.controller) = c AND lower(s.application) = a AND t = '{datatype}'),
+win2 AS (SELECT *, least(1793491200000 - 300000, ws + 1209600000) AS we FROM win)"""
+
+METRIC_EXPORT_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES},
+{_WINDOWS.format(payloads='metric_payloads', datatype='metricdata').strip()}
+SELECT target_table, controller, application, metricname, metricpath, frequency, metricid, userange,
+       starttimeinmillis, occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp(starttimeinmillis * 1000) AS starttimestamp
+FROM mgov JOIN win2 USING (controller, application)
+WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we
+QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
+                           ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""
+
+EVENT_EXPORT_SQL = f"""WITH {EVENT_ROWS}, {EVENT_RULES_FILTER},
+{_WINDOWS.format(payloads='event_payloads', datatype='eventdata').strip()}
+SELECT target_table, controller, application, id, eventtime, type, subtype, severity, summary, triggeredentityid,
+       triggeredentityname, triggeredentitytype, eventtimestamp
+FROM egov JOIN win2 USING (controller, application)
+WHERE we > ws AND eventtime >= ws AND eventtime < we
+QUALIFY row_number() OVER (PARTITION BY controller, application, id
+                           ORDER BY fetched_at DESC, request_id DESC, event_no DESC) = 1"""

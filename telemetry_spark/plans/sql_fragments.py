@@ -62,3 +62,47 @@ e_raw AS (
 # Unique transactions (repeated deliveries are identical).
 TRANSACTIONS = """
 tx AS (SELECT DISTINCT ON (requestGUID) * FROM transactions)"""
+
+# Rule of each metric source and the series its patterns keep.
+METRIC_RULES = """
+msrc AS (SELECT DISTINCT controller, application FROM m_flat),
+mruled AS (
+  SELECT s.controller, s.application, arg_min(r.metric_table, (r.is_regex, r.ordinal)) AS metric_table,
+         arg_min(r.metric_patterns, (r.is_regex, r.ordinal)) AS metric_patterns,
+         arg_min(r.all_metrics, (r.is_regex, r.ordinal)) AS all_metrics
+  FROM msrc s JOIN app_rules r
+    ON (r.controller IS NULL OR r.controller = s.controller)
+   AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+        OR (r.is_regex AND regexp_full_match(s.application, r.name)))
+  GROUP BY ALL),
+mgov AS (
+  SELECT coalesce(metric_table, 'metric') AS target_table, m.* FROM m_flat m JOIN mruled USING (controller, application)
+  WHERE metric_patterns IS NULL OR all_metrics
+     OR coalesce(list_bool_or(list_transform(metric_patterns, lambda pat:
+          len(string_split(metricpath, '|')) = len(string_split(pat, '|'))
+          AND list_bool_and(list_transform(list_zip(string_split(metricpath, '|'), string_split(pat, '|')),
+                                           lambda z: z[2] = '*' OR z[1] = z[2])))), false))"""
+
+# Rule of each event source and the events its type and severity lists keep.
+EVENT_RULES_FILTER = """
+esrc AS (SELECT DISTINCT controller, application FROM e_flat),
+eruled AS (
+  SELECT s.controller, s.application, arg_min(r.event_table, (r.is_regex, r.ordinal)) AS event_table,
+         arg_min(r.include_events, (r.is_regex, r.ordinal)) AS inc,
+         arg_min(r.exclude_events, (r.is_regex, r.ordinal)) AS exc,
+         arg_min(r.severities, (r.is_regex, r.ordinal)) AS sev
+  FROM esrc s JOIN app_rules r
+    ON (r.controller IS NULL OR r.controller = s.controller)
+   AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+        OR (r.is_regex AND regexp_full_match(s.application, r.name)))
+  GROUP BY ALL),
+elists AS (SELECT *,
+  list_filter(list_transform(string_split(coalesce(inc, ''), ','), lambda x: upper(trim(x))), lambda x: x <> '') AS incl,
+  list_filter(list_transform(string_split(coalesce(exc, ''), ','), lambda x: upper(trim(x))), lambda x: x <> '') AS excl,
+  list_filter(list_transform(string_split(coalesce(sev, ''), ','), lambda x: upper(trim(x))), lambda x: x <> '') AS sevl
+  FROM eruled),
+egov AS (
+  SELECT coalesce(event_table, 'event') AS target_table, e.* FROM e_flat e JOIN elists USING (controller, application)
+  WHERE e.type IN (SELECT event_type FROM event_catalog)
+    AND (len(incl) = 0 OR list_contains(incl, e.type)) AND NOT list_contains(excl, e.type)
+    AND list_contains(CASE WHEN len(sevl) = 0 THEN ['INFO', 'WARN', 'ERROR'] ELSE sevl END, e.severity))"""
