@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from telemetry_spark import schemas
 from telemetry_spark.functions.json import body_status
 from telemetry_spark.operators import incremental as INC
+from telemetry_spark.functions.names import postgresql_table_name
+from telemetry_spark.operators import searches as SR
 from telemetry_spark.operators import selection as SE
 from telemetry_spark.operators.conform import fit_to_size
 from telemetry_spark.operators.flatten import (EVENT_KEY, METRIC_KEY, drop_missing_metrics, flatten_baselines,
                                                flatten_events, flatten_metrics, purge_empty_baselines)
 from telemetry_spark.operators.latest import latest_by_key
+from telemetry_spark.plans import searches as SJ
 from telemetry_spark.plans.common import AS_OF_MS, captures, table
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, EVENT_RULES_FILTER, METRIC_OCCURRENCES, METRIC_RULES
 from telemetry_spark.session import new_work_dir
@@ -275,3 +278,68 @@ FROM egov JOIN win2 USING (controller, application)
 WHERE we > ws AND eventtime >= ws AND eventtime < we
 QUALIFY row_number() OVER (PARTITION BY controller, application, id
                            ORDER BY fetched_at DESC, request_id DESC, event_no DESC) = 1"""
+
+
+def analytics_search_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
+                            target: ExportTarget | None = None) -> DataFrame:
+    """Run each account's configured and saved searches over the account's next window,
+    write one table per search, and advance the account's checkpoint if every search succeeded.
+
+    Returns one summary row per search (window, table, status, rows).
+    """
+    target = target or ExportTarget.fresh(spark, "analytics_search_export")
+    defs = table(spark, data_dir, "saved_searches")
+    checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
+    accounts = INC.sources_of(defs, schemas.ANALYTICS_DATA, controller="account",
+                              application=F.lit(schemas.ANALYTICS_APPLICATION))
+    windows = INC.plan_windows(accounts, checkpoints, now_ms)
+    plan = {r["controller"]: (r["window_start"], r["window_end"], r["planned"]) for r in windows.collect()}
+    targets = SJ._search_targets(spark, data_dir, SJ.SEARCH_TABLE_PREFIX)
+    tx = table(spark, data_dir, "transactions")
+    out, failed = [], set()
+    for s in defs.orderBy("ordinal").collect():
+        ws, we, planned = plan[s["account"]]
+        if not planned:
+            continue
+        res = SJ._run_and_write(spark, s.asDict(), tx, (ws, we),
+                                f"{target.data_root}/{targets[s['search_name']]}/window_start={ws}")
+        if res["status"] != "ok":
+            failed.add(s["account"])
+        out.append(res)
+    held = spark.createDataFrame([(a, schemas.ANALYTICS_APPLICATION) for a in sorted(failed)],
+                                 "controller string, application string")
+    publish(spark, target, checkpoints, windows, held)
+    return spark.createDataFrame(out, SJ.SUMMARY_SCHEMA)
+
+
+def search_capture_export(spark: SparkSession, data_dir: str,
+                          target: ExportTarget | None = None) -> DataFrame:
+    """Load captured search responses: one typed table per search with PostgreSQL-legal columns,
+    appended with additive schema evolution; cells that fail their declared type go to a reject
+    table.  Returns every kept result row with its cells as a label-to-text map."""
+    target = target or ExportTarget.fresh(spark, "search_capture_export")
+    rows = SR.kept_result_rows(captures(spark, data_dir, "search_pages")).checkpoint()
+    targets = _capture_targets(spark, rows, SJ.SEARCH_TABLE_PREFIX)
+    for name, table_name in targets.items():
+        one = rows.where(F.col("search_name") == name)
+        fields = SR.search_fields(one)
+        names = SR.postgresql_columns(spark, [label for label, _ in fields])
+        typed = SR.tabulate_results(one, fields, names)
+        files.append_evolving(spark, typed, f"{target.data_root}/{table_name}")
+        cells = SR.cell_map(F.col("fields"), F.col("cells"))
+        failed = F.array_compact(F.array(*[
+            F.when(cells[label].isNotNull() & SR.typed_cell(cells[label], typ).isNull(), F.lit(label))
+            for label, typ in fields])) if fields else F.array()
+        rejects = one.select("search_name", "request_id", "page_no", "row_no", failed.alias("failed_labels"),
+                             cells.alias("cells")).where(F.size("failed_labels") > 0)
+        rejects.write.mode("append").parquet(f"{target.data_root}/{table_name}__rejects")
+    return rows.select("search_name", "request_id", "page_no", "row_no",
+                       F.timestamp_millis("window_start").alias("starttimestamp"),
+                       F.timestamp_millis("window_end").alias("endtimestamp"),
+                       SR.cell_map(F.col("fields"), F.col("cells")).alias("cells"))
+
+
+def _capture_targets(spark: SparkSession, rows: DataFrame, prefix: str) -> dict[str, str]:
+    names = rows.select("search_name").distinct().select(
+        "search_name", postgresql_table_name(F.concat(F.lit(prefix), F.col("search_name"))).alias("t"))
+    return {r["search_name"]: r["t"] for r in names.collect()}

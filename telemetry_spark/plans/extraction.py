@@ -1,0 +1,55 @@
+"""Extraction job: the next window of every metric source and pattern, fetched in parallel.
+
+The remote service is not reachable from a batch cluster, so the job's
+``fetch`` replays the capture table: a request is answered with the
+captured series of the same source and pattern whose fetch window overlaps
+the requested one.  A live deployment passes an HTTP fetch instead.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from telemetry_spark import schemas
+from telemetry_spark.operators import incremental as INC
+from telemetry_spark.plans.common import AS_OF_MS, table
+from telemetry_spark.sources.extract import extract_partitioned as _extract
+
+
+class CaptureReplay:
+    """A ``fetch`` answering requests from a captured metric payload table (read inside tasks)."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, req: dict, cursor: str | None):
+        f = ((ds.field("controller") == req["controller"]) & (ds.field("application") == req["application"]) &
+             (ds.field("metric_pattern") == req["metric_pattern"]) &
+             (ds.field("window_start") < req["window_end"]) & (ds.field("window_end") > req["window_start"]))
+        bodies = ds.dataset(self.path).to_table(columns=["body"], filter=f).column("body").to_pylist()
+        series = []
+        for b in bodies:
+            try:
+                parsed = json.loads(b) if b else []
+            except ValueError:
+                continue
+            if isinstance(parsed, list):
+                series.extend(parsed)
+        return json.dumps(series), None
+
+
+def extract_partitioned(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS) -> DataFrame:
+    """Fetch the next window of every (metric source, pattern) with retries, one row per page."""
+    payloads = table(spark, data_dir, "metric_payloads")
+    windows = INC.plan_windows(INC.sources_of(payloads, schemas.METRIC_DATA), table(spark, data_dir, "checkpoints"),
+                               now_ms).where("planned")
+    patterns = payloads.select("controller", "application", "metric_pattern").distinct()
+    requests = (patterns.join(windows.select("controller", "application", "window_start", "window_end"),
+                              on=["controller", "application"], how="inner")
+                .withColumn("kind", F.lit("metric")))
+    slots = spark.sparkContext.defaultParallelism
+    return _extract(requests, CaptureReplay(f"{data_dir.rstrip('/')}/metric_payloads.parquet"), partitions=slots)

@@ -185,3 +185,49 @@ SELECT controller, application, id,
             coalesce('"' || triggeredentityname || '"', ''), coalesce('"' || triggeredentitytype || '"', ''),
             '"' || strftime(eventtimestamp, '%a %b %d %H:%M:%S UTC %Y') || '"') AS line
 FROM event"""
+
+
+def _observed_catalog(name: str, df: DataFrame) -> DataFrame:
+    """Per column of ``df``: Spark type, longest text and whether nulls occur (one aggregation pass)."""
+    aggs = []
+    for f in df.schema.fields:
+        width = F.max(F.length(F.col(f.name))) if f.dataType.typeName() == "string" else F.lit(None).cast("int")
+        aggs.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                             width.cast("int").alias("width"),
+                             (F.count_if(F.col(f.name).isNull()) > 0).alias("nullable")))
+    return df.agg(F.array(*aggs).alias("cols")).select(F.lit(name).alias("table_name"), F.inline("cols"))
+
+
+def _declared_catalog(spark: SparkSession) -> DataFrame:
+    """Declared layouts of the metric, baseline and event tables (type, width, nullability)."""
+    rows = []
+    layouts = (("metric", schemas.METRIC_COLUMNS, schemas.METRIC_WIDTHS, ()),
+               ("baseline", schemas.BASELINE_COLUMNS, schemas.METRIC_WIDTHS, ()),
+               ("event", schemas.EVENT_COLUMNS, schemas.EVENT_WIDTHS, schemas.EVENT_NULLABLE))
+    types = {"userange": "boolean", "standarddeviation": "double", "starttimestamp": "timestamp",
+             "eventtimestamp": "timestamp"}
+    for name, cols, widths, nullable in layouts:
+        for c in cols:
+            t = "string" if c in widths else types.get(c, "bigint")
+            rows.append((name, c, t, widths.get(c), c in nullable))
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, width int, "
+                                       "nullable boolean")
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what the exported data needs with the declared table layouts.
+
+    The needed catalog is profiled from the metric, baseline and event tables
+    built from the captures (type, longest text, nulls present); each column
+    is classed ok, missing, extra, wrong type, wrong size (text longer than
+    the declared width: widen) or wrong nullability (nulls in a NOT NULL
+    column: report).
+    """
+    needed = (_observed_catalog("metric", metric_points(spark, data_dir))
+              .unionByName(_observed_catalog("baseline", baseline_rows(spark, data_dir)
+                                             .select(*[c for c in schemas.BASELINE_COLUMNS if c != "baseline"])))
+              .unionByName(_observed_catalog("event", event_rows(spark, data_dir))))
+    declared = _declared_catalog(spark)
+    drift = C.schema_drift(needed, declared)
+    return drift.withColumn("status", F.when((F.col("status") == "wrong_nullability") & ~F.col("expected_nullable"),
+                                             F.lit("ok")).otherwise(F.col("status")))
