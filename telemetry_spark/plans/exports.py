@@ -343,3 +343,35 @@ def _capture_targets(spark: SparkSession, rows: DataFrame, prefix: str) -> dict[
     names = rows.select("search_name").distinct().select(
         "search_name", postgresql_table_name(F.concat(F.lit(prefix), F.col("search_name"))).alias("t"))
     return {r["search_name"]: r["t"] for r in names.collect()}
+
+LOAD_AUDIT_SQL = f"""WITH {EVENT_ROWS},
+esrc AS (SELECT DISTINCT controller, application FROM event),
+ruled AS (
+  SELECT s.controller, s.application, arg_min(r.event_table, (r.is_regex, r.ordinal)) AS event_table
+  FROM esrc s JOIN app_rules r
+    ON (r.controller IS NULL OR r.controller = s.controller)
+   AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+        OR (r.is_regex AND regexp_full_match(s.application, r.name)))
+  GROUP BY ALL),
+f AS (SELECT coalesce(event_table, 'event') AS target_table, e.*,
+             controller IS NULL OR application IS NULL OR id IS NULL OR eventtime IS NULL OR type IS NULL
+             OR severity IS NULL OR triggeredentityid IS NULL OR triggeredentitytype IS NULL AS rejected,
+             coalesce(length(summary) > 120, false) OR coalesce(length(triggeredentityname) > 120, false)
+             OR coalesce(length(triggeredentitytype) > 120, false) OR coalesce(length(severity) > 20, false)
+             OR coalesce(length(controller) > 50, false) OR coalesce(length(application) > 50, false)
+             OR coalesce(length(type) > 50, false) OR coalesce(length(subtype) > 50, false) AS cut
+      FROM event e JOIN ruled USING (controller, application))
+SELECT target_table, count(*) AS attempted, count(*) FILTER (WHERE NOT rejected) AS loaded,
+       count(*) FILTER (WHERE rejected) AS rejected, count(*) FILTER (WHERE NOT rejected AND cut) AS truncated
+FROM f GROUP BY ALL"""
+
+METRIC_BACKFILL_EXPORT_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES},
+{_WINDOWS.format(payloads='metric_payloads', datatype='metricdata').strip()}
+SELECT target_table, ws + ((starttimeinmillis - ws) // 1209600000) * 1209600000 AS window_start, controller,
+       application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis, occurrences,
+       currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp(starttimeinmillis * 1000) AS starttimestamp
+FROM mgov JOIN win2 USING (controller, application)
+WHERE starttimeinmillis >= ws AND starttimeinmillis < 1793491200000 - 300000
+QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
+                           ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""

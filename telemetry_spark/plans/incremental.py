@@ -126,3 +126,14 @@ SELECT k.controller, k.application, k.datatype, k.lastruntimestamp,
                                 AND lower(e.application) = lower(k.application)
                                 AND e.eventtime >= k.lastruntimestamp) END AS pending
 FROM checkpoints k"""
+
+SLICE_BY_WINDOWS_SQL = f"""WITH {METRIC_OCCURRENCES},
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, max(lastruntimestamp) AS checkpoint
+       FROM checkpoints WHERE lower(datatype) = 'metricdata' GROUP BY ALL),
+w AS (SELECT s.controller, s.application, coalesce(checkpoint, 1793491200000 - 172800000) AS ws
+      FROM (SELECT DISTINCT controller, application FROM metric_payloads) s
+      LEFT JOIN cp ON lower(s.controller) = c AND lower(s.application) = a),
+w2 AS (SELECT *, least(1793491200000 - 300000, ws + 1209600000) AS we FROM w)
+SELECT request_id, controller, application, metricid, starttimeinmillis, ws AS window_start, we AS window_end
+FROM m_flat JOIN w2 USING (controller, application)
+WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we"""

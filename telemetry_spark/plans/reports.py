@@ -196,3 +196,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY controller, application ORDER BY
 med AS (SELECT controller, application, events AS median FROM r WHERE i = (n + 1) // 2)
 SELECT h.controller, h.application, hour_start, events, median, distinct_types
 FROM h JOIN med USING (controller, application) WHERE events >= 5 * median AND events >= 20"""
+
+APPLICATION_HEALTH_SUMMARY_SQL = f"""WITH {METRIC_OCCURRENCES}, {EVENT_ROWS}, {TRANSACTIONS},
+apps AS (SELECT DISTINCT controller, application FROM metric_payloads),
+calls AS (SELECT controller, application, sum(count)::BIGINT AS calls FROM metric
+          WHERE starttimeinmillis >= 1793404800000 AND starttimeinmillis < 1793491200000
+            AND metricpath = 'Service Health|Calls per Minute' GROUP BY ALL),
+errs AS (SELECT controller, application, count(*) AS error_events FROM event
+         WHERE severity = 'ERROR' AND eventtime >= 1793404800000 AND eventtime < 1793491200000 GROUP BY ALL),
+slow AS (SELECT application, count(*) AS slow_txn FROM tx
+         WHERE userExperience IN ('SLOW', 'VERY_SLOW', 'STALL')
+           AND epoch_us(eventTimestamp) // 1000 >= 1793404800000 AND epoch_us(eventTimestamp) // 1000 < 1793491200000
+         GROUP BY ALL),
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, max(lastruntimestamp) AS checkpoint FROM checkpoints
+       WHERE lower(datatype) = 'metricdata' GROUP BY ALL)
+SELECT apps.controller, apps.application, coalesce(calls, 0) AS calls, coalesce(error_events, 0) AS error_events,
+       coalesce(slow_txn, 0) AS slow_txn, checkpoint
+FROM apps LEFT JOIN calls USING (controller, application) LEFT JOIN errs USING (controller, application)
+LEFT JOIN slow USING (application)
+LEFT JOIN cp ON lower(apps.controller) = cp.c AND lower(apps.application) = cp.a"""
