@@ -231,3 +231,37 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     drift = C.schema_drift(needed, declared)
     return drift.withColumn("status", F.when((F.col("status") == "wrong_nullability") & ~F.col("expected_nullable"),
                                              F.lit("ok")).otherwise(F.col("status")))
+
+WRITE_CSV_SQL = f"""WITH {METRIC_OCCURRENCES}
+SELECT controller, application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis,
+       occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp(starttimeinmillis * 1000) AS starttimestamp
+FROM metric"""
+
+CONFORM_ORACLE_SQL = f"""WITH {METRIC_OCCURRENCES}
+SELECT controller, application, metricname, metricpath, frequency, metricid, starttimeinmillis,
+       occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp((starttimeinmillis // 1000) * 1000000) AS starttimestamp, CAST(userange AS INTEGER) AS userange
+FROM metric"""
+
+MUTATE_TABLE_SQL = f"""WITH {EVENT_ROWS}
+SELECT controller, application, id, eventtime, type, subtype,
+       CASE WHEN severity = 'CRITICAL' THEN 'ERROR' ELSE severity END AS severity, summary, triggeredentityid,
+       triggeredentityname, triggeredentitytype, eventtimestamp
+FROM event WHERE NOT coalesce(type = 'AGENT_STATUS', false)"""
+
+RETENTION_PURGE_SQL = f"""WITH {METRIC_OCCURRENCES.replace("AND s.metricName IS DISTINCT FROM 'METRIC DATA NOT FOUND'", "")},
+{EVENT_ROWS.strip()},
+sr AS (SELECT window_start, window_end, unnest(r.results) AS cells FROM (
+        SELECT window_start, window_end,
+               unnest(from_json(body, '[{{"error":"VARCHAR","results":[["JSON"]]}}]')) AS r
+        FROM search_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+       WHERE r IS NOT NULL AND r.error IS NULL AND r.results IS NOT NULL)
+SELECT 'metric' AS kind, count(*) AS before, count(*) FILTER (WHERE starttimeinmillis < 1792022400000) AS deleted,
+       count(*) FILTER (WHERE NOT starttimeinmillis < 1792022400000) AS kept FROM m_flat
+UNION ALL
+SELECT 'event', count(*), count(*) FILTER (WHERE eventtime < 1792022400000),
+       count(*) FILTER (WHERE NOT eventtime < 1792022400000) FROM e_flat
+UNION ALL
+SELECT 'search', count(*), count(*) FILTER (WHERE window_start < 1792022400000 OR window_end < 1792022400000),
+       count(*) FILTER (WHERE NOT (window_start < 1792022400000 OR window_end < 1792022400000)) FROM sr"""

@@ -103,3 +103,22 @@ m AS (SELECT s.*, pattern FROM s, pats
         AND list_bool_and(list_transform(list_zip(string_split(metricpath, '|'), string_split(pattern, '|')),
                                          lambda z: z[2] = '*' OR z[1] = z[2])))
 SELECT controller, application, metricid, metricpath, CAST(count(*) AS INTEGER) AS pattern_count FROM m GROUP BY ALL"""
+
+METRIC_DISCOVERY_SQL = f"""WITH {LEAF_PATHS},
+dp AS (SELECT controller, application, path, min(ordinal) AS ordinal, any_value(segs) AS segs FROM leaves GROUP BY ALL),
+v AS (SELECT controller, application, path, ordinal, len(segs) AS n, unnest(segs) AS segment,
+             CAST(generate_subscripts(segs, 1) - 1 AS INTEGER) AS position FROM dp),
+g AS (SELECT controller, application, position, segment, arg_min(path, (ordinal, path)) AS first_path,
+             bool_or(position = n - 1) AS ends_here FROM v GROUP BY ALL),
+pat AS (SELECT DISTINCT controller, application,
+               array_to_string(list_transform(string_split(first_path, '|'),
+                                              lambda s, i: CASE WHEN i - 1 = position THEN '*' ELSE s END), '|') AS pattern
+        FROM g WHERE position > 0 AND segment <> '*' AND NOT ends_here),
+unc AS (SELECT controller, application, path AS pattern FROM dp
+        WHERE NOT EXISTS (SELECT 1 FROM pat WHERE pat.controller = dp.controller AND pat.application = dp.application
+                          AND len(string_split(pat.pattern, '|')) = len(string_split(dp.path, '|'))
+                          AND list_bool_and(list_transform(list_zip(string_split(dp.path, '|'),
+                                                                    string_split(pat.pattern, '|')),
+                                                           lambda z: z[2] = '*' OR z[1] = z[2]))))
+SELECT DISTINCT controller, application, pattern, contains(pattern, '*') AS is_wildcard
+FROM (SELECT * FROM pat UNION ALL SELECT * FROM unc)"""
