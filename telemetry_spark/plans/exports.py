@@ -30,6 +30,7 @@ from telemetry_spark.operators.flatten import (EVENT_KEY, METRIC_KEY, drop_missi
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.plans import searches as SJ
 from telemetry_spark.plans.common import AS_OF_MS, captures, table
+from telemetry_spark.plans.decode import BASELINE_SLICES
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, EVENT_RULES_FILTER, METRIC_OCCURRENCES, METRIC_RULES
 from telemetry_spark.session import new_work_dir
 from telemetry_spark.sinks import control, files
@@ -375,3 +376,27 @@ FROM mgov JOIN win2 USING (controller, application)
 WHERE starttimeinmillis >= ws AND starttimeinmillis < 1793491200000 - 300000
 QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
                            ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""
+
+BASELINE_EXPORT_SQL = f"""WITH {BASELINE_SLICES},
+src AS (SELECT DISTINCT controller, application FROM baseline_payloads),
+ruled AS (
+  SELECT s.controller, s.application, arg_min(r.baseline_table, (r.is_regex, r.ordinal)) AS baseline_table,
+         arg_min(r.only_default_baseline, (r.is_regex, r.ordinal)) AS only_default
+  FROM src s JOIN app_rules r
+    ON (r.controller IS NULL OR r.controller = s.controller)
+   AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+        OR (r.is_regex AND regexp_full_match(s.application, r.name)))
+  GROUP BY ALL),
+dflt AS (SELECT controller, application, arg_max(id, ordinal) AS did FROM baseline_defs WHERE default_baseline
+         GROUP BY ALL),
+sel AS (SELECT d.controller, d.application, d.id AS baseline_id, d.name AS baseline,
+               coalesce(baseline_table, 'baseline') AS target_table
+        FROM baseline_defs d JOIN ruled USING (controller, application) LEFT JOIN dflt USING (controller, application)
+        WHERE NOT only_default OR d.id = did),
+{_WINDOWS.format(payloads='baseline_payloads', datatype='metricdata').strip()}
+SELECT target_table, b.controller, b.application, metricname, baseline, frequency, metricid, userange,
+       starttimeinmillis, occurrences, currentvalue, min, max, count, sum, value, standarddeviation, starttimestamp
+FROM brow b JOIN sel USING (controller, application, baseline_id) JOIN win2 USING (controller, application)
+WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we
+QUALIFY row_number() OVER (PARTITION BY b.controller, b.application, baseline, metricid, starttimeinmillis
+                           ORDER BY fetched_at DESC, request_id DESC, series_no DESC, slice_no DESC) = 1"""
