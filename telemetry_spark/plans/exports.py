@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetry_spark import schemas
 from telemetry_spark.functions.json import body_status
@@ -37,6 +38,11 @@ from telemetry_spark.sinks import control, files
 from telemetry_spark.sources import payloads as P
 
 
+# Load targets are partitioned by table, source and load window, so a partition is only ever
+# rewritten by a reload of the same source and window.
+LOAD_PARTITIONS = ["target_table", "controller", "application", "window_start"]
+
+
 @dataclass
 class ExportTarget:
     """Where an export writes: the data tables and the control table."""
@@ -69,6 +75,14 @@ def publish(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, w
     control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
 
 
+def governed_sources(payloads: DataFrame, rules: DataFrame, datatype: str) -> DataFrame:
+    """Sources of a capture table that an export rule covers; other sources are not loaded
+    and their checkpoints are left alone."""
+    sources = payloads.select("controller", "application").distinct()
+    covered = SE.assign_rules(sources, rules).select("controller", "application")
+    return covered.withColumn("datatype", F.lit(datatype))
+
+
 def governed_metric_points(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Point occurrences of series kept by their source's rule, with the rule's target table."""
     kept = SE.governed(drop_missing_metrics(series), rules).where(SE.metric_pattern_filter())
@@ -76,8 +90,9 @@ def governed_metric_points(series: DataFrame, rules: DataFrame) -> DataFrame:
     return flatten_metrics(kept, extra=("request_id", "fetched_at", "target_table"))
 
 
-def _read_back(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
-    return spark.read.parquet(root).select(*columns)
+def _read_back(spark: SparkSession, root: str, written: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Read a load target back with the schema it was written with (no partition type guessing)."""
+    return files.read_partitioned(spark, root, written.schema).select(*columns)
 
 
 def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
@@ -86,14 +101,15 @@ def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     target = target or ExportTarget.fresh(spark, "metric_export")
     payloads = captures(spark, data_dir, "metric_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
-    windows = INC.plan_windows(INC.sources_of(payloads, schemas.METRIC_DATA), checkpoints, now_ms)
-    occ = governed_metric_points(P.decode_metric_series(payloads), table(spark, data_dir, "app_rules"))
+    rules = table(spark, data_dir, "app_rules")
+    windows = INC.plan_windows(governed_sources(payloads, rules, schemas.METRIC_DATA), checkpoints, now_ms)
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules)
     rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY,
                          tiebreak=("series_no", "point_no"))
     out = rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
-    files.write_partitions(out, target.data_root, ["target_table", "window_start"])
+    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
     publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
-    return _read_back(spark, target.data_root, ("target_table", *schemas.METRIC_COLUMNS))
+    return _read_back(spark, target.data_root, out, ("target_table", *schemas.METRIC_COLUMNS))
 
 
 def selected_definitions(defs: DataFrame, sources_with_rules: DataFrame) -> DataFrame:
@@ -126,8 +142,8 @@ def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     rows = latest_by_key(INC.slice_by_windows(flat, windows, "starttimeinmillis"), key,
                          tiebreak=("series_no", "slice_no"))
     out = rows.select("target_table", "window_start", *schemas.BASELINE_COLUMNS)
-    files.write_partitions(out, target.data_root, ["target_table", "window_start"])
-    return _read_back(spark, target.data_root, ("target_table", *schemas.BASELINE_COLUMNS))
+    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
+    return _read_back(spark, target.data_root, out, ("target_table", *schemas.BASELINE_COLUMNS))
 
 
 def governed_events(events: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -142,18 +158,18 @@ def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     target = target or ExportTarget.fresh(spark, "event_export")
     payloads = captures(spark, data_dir, "event_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
-    windows = INC.plan_windows(INC.sources_of(payloads, schemas.EVENT_DATA), checkpoints, now_ms)
-    ev = governed_events(P.decode_events(payloads), table(spark, data_dir, "app_rules"),
-                         table(spark, data_dir, "event_catalog"))
+    rules = table(spark, data_dir, "app_rules")
+    windows = INC.plan_windows(governed_sources(payloads, rules, schemas.EVENT_DATA), checkpoints, now_ms)
+    ev = governed_events(P.decode_events(payloads), rules, table(spark, data_dir, "event_catalog"))
     sliced = INC.slice_by_windows(ev, windows, "eventtime")
     rows = latest_by_key(sliced.select("controller", "application", "id", "request_id", "fetched_at", "event_no",
                                        "target_table", "window_start", "eventtime", "type", "subtype", "severity",
                                        "summary", "triggeredentity", "affectedentities"),
                          EVENT_KEY, tiebreak=("event_no",))
     out = flatten_events(rows, extra=("target_table", "window_start"))
-    files.write_partitions(out, target.data_root, ["target_table", "window_start"])
+    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
     publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
-    return _read_back(spark, target.data_root, ("target_table", *schemas.EVENT_COLUMNS))
+    return _read_back(spark, target.data_root, out, ("target_table", *schemas.EVENT_COLUMNS))
 
 
 def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
@@ -183,11 +199,11 @@ def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_
     max_k = windows.agg(F.max("k")).first()[0]
     for i in range(0 if max_k is None else max_k + 1):
         part = staged.where(F.col("k") == i).select("target_table", "window_start", *schemas.METRIC_COLUMNS)
-        files.write_partitions(part, target.data_root, ["target_table", "window_start"])
+        files.write_partitions(part, target.data_root, LOAD_PARTITIONS)
         current = control.read_control(spark, target.control_root, checkpoints)
         done = windows.where(F.col("k") == i)
         control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
-    return _read_back(spark, target.data_root, ("target_table", "window_start", *schemas.METRIC_COLUMNS))
+    return _read_back(spark, target.data_root, part, ("target_table", "window_start", *schemas.METRIC_COLUMNS))
 
 
 def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl-north.example.net",
@@ -203,15 +219,16 @@ def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl
     advances to the window end.  Returns the reloaded rows.
     """
     target = ExportTarget.fresh(spark, "rewind_and_replay")
-    metric_export(spark, data_dir, now_ms, target)
+    first = metric_export(spark, data_dir, now_ms, target)
+    layout = T.StructType([*first.schema.fields, T.StructField("window_start", T.LongType())])
     current = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     moved, matched = control.update_matching(current, controller, application, datatype, ts)
     if not matched:
-        return spark.read.parquet(target.data_root).select(*schemas.METRIC_COLUMNS).limit(0)
+        return first.select(*schemas.METRIC_COLUMNS).limit(0)
     control.write_control(spark, target.control_root, moved.checkpoint())
     is_source = (F.lower("controller") == controller.lower()) & (F.lower("application") == application.lower())
-    files.purge_partitions(spark, target.data_root, ["target_table", "window_start"],
-                           is_source & (F.col("starttimeinmillis") >= F.lit(ts)))
+    files.purge_partitions(spark, target.data_root, LOAD_PARTITIONS,
+                           is_source & (F.col("starttimeinmillis") >= F.lit(ts)), layout)
     end = min(now_ms - INC.DEFAULT_DELAY_MS, ts + INC.DEFAULT_MAX_SPAN_MS)
     payloads = captures(spark, data_dir, "metric_payloads").where(is_source)
     series = SE.governed(drop_missing_metrics(P.decode_metric_series(payloads)), table(spark, data_dir, "app_rules"))
@@ -219,15 +236,15 @@ def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl
                           extra=("request_id", "fetched_at", "target_table"))
     occ = occ.where((F.col("starttimeinmillis") >= F.lit(ts)) & (F.col("starttimeinmillis") < F.lit(end)))
     rows = latest_by_key(occ, METRIC_KEY, tiebreak=("series_no", "point_no"))
-    files.write_partitions(rows.select("target_table", F.lit(ts).cast("long").alias("window_start"),
-                                       *schemas.METRIC_COLUMNS),
-                           target.data_root, ["target_table", "window_start"])
+    reload = rows.select("target_table", *schemas.METRIC_COLUMNS, F.lit(ts).cast("long").alias("window_start"))
+    files.write_partitions(reload, target.data_root, LOAD_PARTITIONS)
     hit = ((F.lower("controller") == controller.lower()) & (F.lower("application") == application.lower()) &
            (F.lower("datatype") == datatype.lower()))
     done = moved.where(hit).select("controller", "application", "datatype",
                                    F.lit(end).cast("long").alias("window_end"))
     control.write_control(spark, target.control_root, INC.advance_checkpoints(moved, done).checkpoint())
-    reloaded = spark.read.parquet(target.data_root).where(is_source & (F.col("window_start") == F.lit(ts)))
+    reloaded = files.read_partitioned(spark, target.data_root, reload.schema).where(
+        is_source & (F.col("window_start") == F.lit(ts)))
     return reloaded.select(*schemas.METRIC_COLUMNS)
 
 

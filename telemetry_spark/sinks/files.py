@@ -85,26 +85,32 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> tuple[D
     return spark.read.option("mergeSchema", "true").parquet(path).select(*order), conflicts
 
 
-def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str], doomed) -> int:
+def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str], doomed,
+                     schema: T.StructType | None = None) -> int:
     """Delete the rows matching ``doomed`` from the partitioned parquet table at ``root``.
 
     Only partitions holding doomed rows are rewritten: their survivors are
     saved with a reliable checkpoint (which also detaches them from the files
     about to be replaced) and written back with dynamic partition overwrite.
     A partition left without rows is overwritten with an empty result, so it
-    holds no data files.  Returns the number of partitions rewritten.
+    holds no data files; its folder is found from its files' own paths.
+    Returns the number of partitions rewritten.
     """
-    stored = spark.read.parquet(root)
-    hit = stored.where(doomed).select(*partition_cols).distinct()
-    affected = [tuple(r) for r in hit.collect()]
-    if not affected:
+    stored = read_partitioned(spark, root, schema) if schema is not None else spark.read.parquet(root)
+    hit = stored.where(doomed).select(*partition_cols).distinct().checkpoint()
+    if hit.isEmpty():
         return 0
     survivors = stored.join(hit, on=partition_cols, how="left_semi").where(~doomed).checkpoint()
-    kept = {tuple(r) for r in survivors.select(*partition_cols).distinct().collect()}
-    if kept:
+    # Every read of the current files happens before the first write replaces them.
+    emptied = hit.join(survivors.select(*partition_cols).distinct(), on=partition_cols, how="left_anti")
+    located = stored.select(*partition_cols, F.col("_metadata.file_path").alias("_file"))
+    folders = (located.join(emptied, on=partition_cols, how="left_semi")
+               .select(F.regexp_replace(F.col("_file"), "/[^/]*$", "").alias("folder"))
+               .distinct().collect())
+    rewritten = hit.count()
+    if not survivors.isEmpty():
         write_partitions(survivors, root, partition_cols)
     empty_schema = T.StructType([f for f in stored.schema.fields if f.name not in partition_cols])
-    for values in set(affected) - kept:
-        sub = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{root}/{sub}")
-    return len(affected)
+    for row in folders:
+        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(row["folder"])
+    return rewritten
