@@ -417,3 +417,13 @@ FROM brow b JOIN sel USING (controller, application, baseline_id) JOIN win2 USIN
 WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we
 QUALIFY row_number() OVER (PARTITION BY b.controller, b.application, baseline, metricid, starttimeinmillis
                            ORDER BY fetched_at DESC, request_id DESC, series_no DESC, slice_no DESC) = 1"""
+
+REWIND_AND_REPLAY_SQL = f"""WITH {METRIC_OCCURRENCES}
+SELECT controller, application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis,
+       occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp(starttimeinmillis * 1000) AS starttimestamp
+FROM metric
+WHERE lower(controller) = 'ctl-north.example.net' AND lower(application) = 'storefront-api'
+  AND starttimeinmillis >= 1792022400000 AND starttimeinmillis < least(1793491200000 - 300000, 1792022400000 + 1209600000)
+  AND EXISTS (SELECT 1 FROM checkpoints WHERE lower(controller) = 'ctl-north.example.net'
+              AND lower(application) = 'storefront-api' AND lower(datatype) = 'metricdata')"""

@@ -150,3 +150,16 @@ SELECT_BASELINES_SQL = """
 SELECT controller, application, arg_max(id, ordinal) AS id, arg_max(name, ordinal) AS name,
        arg_max(seasonality, ordinal) AS seasonality, arg_max(number_of_days, ordinal) AS number_of_days
 FROM baseline_defs WHERE default_baseline GROUP BY ALL"""
+
+ATTACH_BASELINES_SQL = """
+WITH s AS (
+  SELECT p.request_id, p.fetched_at, p.controller, p.application, unnest(j) AS x, generate_subscripts(j, 1) AS series_no
+  FROM (SELECT *, from_json(body, '[{"metricId":"BIGINT","metricName":"VARCHAR"}]') AS j FROM metric_payloads
+        WHERE json_valid(body) AND json_type(body) = 'ARRAY') p),
+named AS (SELECT controller, application, coalesce(x.metricId, 0) AS metricid, x.metricName AS metricname FROM s
+          WHERE x IS NOT NULL AND x.metricName IS DISTINCT FROM 'METRIC DATA NOT FOUND'
+          QUALIFY row_number() OVER (PARTITION BY controller, application, coalesce(x.metricId, 0)
+                                     ORDER BY fetched_at DESC, request_id DESC, series_no DESC) = 1),
+d AS (SELECT controller, application, arg_max(id, ordinal) AS baseline_id, arg_max(name, ordinal) AS baseline
+      FROM baseline_defs WHERE default_baseline GROUP BY ALL)
+SELECT controller, application, metricid, metricname, baseline_id, baseline FROM named JOIN d USING (controller, application)"""
