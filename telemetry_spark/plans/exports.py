@@ -312,14 +312,14 @@ def analytics_search_export(spark: SparkSession, data_dir: str, now_ms: int = AS
                               application=F.lit(schemas.ANALYTICS_APPLICATION))
     windows = INC.plan_windows(accounts, checkpoints, now_ms)
     plan = {r["controller"]: (r["window_start"], r["window_end"], r["planned"]) for r in windows.collect()}
-    targets = SJ._search_targets(spark, data_dir, SJ.SEARCH_TABLE_PREFIX)
+    targets = SJ.search_targets(spark, data_dir, SJ.SEARCH_TABLE_PREFIX)
     tx = table(spark, data_dir, "transactions")
     out, failed = [], set()
     for s in defs.orderBy("ordinal").collect():
         ws, we, planned = plan[s["account"]]
         if not planned:
             continue
-        res = SJ._run_and_write(spark, s.asDict(), tx, (ws, we),
+        res = SJ.run_and_write(spark, s.asDict(), tx, (ws, we),
                                 f"{target.data_root}/{targets[s['search_name']]}/window_start={ws}")
         if res["status"] != "ok":
             failed.add(s["account"])
