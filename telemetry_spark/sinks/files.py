@@ -37,13 +37,15 @@ def csv_folder_name(table: str) -> str:
 
 
 def write_csv(df: DataFrame, root: str, table: str) -> str:
-    """Append rows to the table's CSV folder: header in every file, quoted and escaped, UTF-8.
+    """Append rows to the table's CSV folder: header in every file, quoted and escaped, UTF-8,
+    blanks kept.
 
     Null is written as an unquoted empty field and the empty string as
     ``""``, so the two read back apart.
     """
     path = f"{root.rstrip('/')}/{csv_folder_name(table)}"
     (df.write.mode("append").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path
 
@@ -51,7 +53,10 @@ def write_csv(df: DataFrame, root: str, table: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table written by :func:`write_csv` with its schema (multi-line values allowed)."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
-            .option("encoding", "UTF-8")
+            .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            # Only an unquoted empty field is null; a quoted empty field is the empty string.
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
