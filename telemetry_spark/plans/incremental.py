@@ -137,3 +137,33 @@ w2 AS (SELECT *, least(1793491200000 - 300000, ws + 1209600000) AS we FROM w)
 SELECT request_id, controller, application, metricid, starttimeinmillis, ws AS window_start, we AS window_end
 FROM m_flat JOIN w2 USING (controller, application)
 WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we"""
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each metric and event source's checkpoint trails its newest captured data.
+
+    Per source: the checkpoint (keys ignoring case, greatest; null if none),
+    the newest point or event time in the exported table, the lag between
+    them (never negative) and the number of span-capped windows a catch-up
+    load needs.
+    """
+    newest = (metric_points(spark, data_dir)
+              .groupBy("controller", "application").agg(F.max("starttimeinmillis").alias("newest"))
+              .withColumn("datatype", F.lit(schemas.METRIC_DATA))
+              .unionByName(distinct_events(spark, data_dir)
+                           .groupBy("controller", "application").agg(F.max("eventtime").alias("newest"))
+                           .withColumn("datatype", F.lit(schemas.EVENT_DATA))))
+    cp = INC.with_checkpoint(newest, table(spark, data_dir, "checkpoints"))
+    lag = F.greatest(F.col("newest") - F.col("checkpoint"), F.lit(0).cast("long"))
+    return cp.select("datatype", "controller", "application", "checkpoint", "newest", lag.alias("lag_ms"),
+                     F.ceil(lag / F.lit(INC.DEFAULT_MAX_SPAN_MS)).cast("int").alias("windows_behind"))
+
+
+SOURCE_FRESHNESS_SQL = f"""WITH {METRIC_OCCURRENCES}, {EVENT_ROWS},
+n AS (SELECT 'MetricData' AS datatype, controller, application, max(starttimeinmillis) AS newest FROM metric GROUP BY ALL
+      UNION ALL SELECT 'EventData', controller, application, max(eventtime) FROM event GROUP BY ALL),
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, lower(datatype) AS t, max(lastruntimestamp) AS checkpoint
+       FROM checkpoints GROUP BY ALL)
+SELECT datatype, controller, application, checkpoint, newest, greatest(newest - checkpoint, 0) AS lag_ms,
+       CAST(ceil(greatest(newest - checkpoint, 0) / 1209600000) AS INTEGER) AS windows_behind
+FROM n LEFT JOIN cp ON lower(n.controller) = c AND lower(n.application) = a AND lower(n.datatype) = t"""
