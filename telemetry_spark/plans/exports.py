@@ -5,10 +5,11 @@ captured fetches, applies the source's export rule, flattens, keeps the
 latest version of every row inside the window, writes the rows to their
 target tables and only then publishes the advanced control table.
 
-Target tables are partitioned by ``target_table`` and the load window's
-start, and every window is written with dynamic partition overwrite: a
-rerun after a failure rewrites the same partitions, so it adds no
-duplicate rows.
+Target tables are partitioned by ``target_table``, source (controller,
+application) and the load window's start, and every window is written with
+dynamic partition overwrite: a rerun after a failure rewrites the same
+partitions, so it adds no duplicate rows, and no partition is ever shared
+by two sources or two windows.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import types as T
 
 from telemetry_spark import schemas
 from telemetry_spark.functions.json import body_status
-from telemetry_spark.operators import incremental as INC
 from telemetry_spark.functions.names import postgresql_table_name
+from telemetry_spark.operators import incremental as INC
 from telemetry_spark.operators import searches as SR
 from telemetry_spark.operators import selection as SE
 from telemetry_spark.operators.conform import fit_to_size
