@@ -1,8 +1,8 @@
-"""DuckDB statement fragments shared by the reference SQL of several jobs.
+"""DuckDB statement fragments shared by the expected-result SQL of several jobs.
 
-The reference statements restate, in plain SQL over the raw capture tables,
-what a job must return; tests compare each job with its statement.  These
-fragments decode the JSON bodies the same way every statement needs.
+Each job's ``*_SQL`` statement restates, in plain SQL over the raw capture
+tables, what the job must return; tests compare each job with its statement.
+These fragments decode the JSON bodies the same way every statement needs.
 """
 
 # Metric point occurrences: every point of every series except placeholders, with its fetch.
