@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,6 +35,11 @@ def build_session(master: str | None = None, app_name: str = "telemetry-spark",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if "spark.sql.shuffle.partitions" not in (conf or {}) and not spark.sparkContext.master.startswith("local"):
+        # Start shuffles wide and let adaptive execution coalesce them to the advisory size;
+        # a narrow default would make each reducer of a very large shuffle spill heavily.
+        wide = max(2048, 4 * spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(wide))
     return spark
 
 
