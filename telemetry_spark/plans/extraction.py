@@ -20,17 +20,17 @@ from telemetry_spark.plans.common import AS_OF_MS, table
 from telemetry_spark.sources.extract import extract_partitioned as _extract
 
 
-class CaptureReplay:
-    """A ``fetch`` answering requests from a captured metric payload table (read inside tasks)."""
+def capture_replay(path: str):
+    """A ``fetch`` answering requests from a captured metric payload table, read inside tasks.
 
-    def __init__(self, path: str):
-        self.path = path
+    Built as a closure so that it travels to the workers by value.
+    """
 
-    def __call__(self, req: dict, cursor: str | None):
+    def fetch(req: dict, cursor: str | None):
         f = ((ds.field("controller") == req["controller"]) & (ds.field("application") == req["application"]) &
              (ds.field("metric_pattern") == req["metric_pattern"]) &
              (ds.field("window_start") < req["window_end"]) & (ds.field("window_end") > req["window_start"]))
-        bodies = ds.dataset(self.path).to_table(columns=["body"], filter=f).column("body").to_pylist()
+        bodies = ds.dataset(path).to_table(columns=["body"], filter=f).column("body").to_pylist()
         series = []
         for b in bodies:
             try:
@@ -41,6 +41,8 @@ class CaptureReplay:
                 series.extend(parsed)
         return json.dumps(series), None
 
+    return fetch
+
 
 def extract_partitioned(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS) -> DataFrame:
     """Fetch the next window of every (metric source, pattern) with retries, one row per page."""
@@ -52,4 +54,4 @@ def extract_partitioned(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_
                               on=["controller", "application"], how="inner")
                 .withColumn("kind", F.lit("metric")))
     slots = spark.sparkContext.defaultParallelism
-    return _extract(requests, CaptureReplay(f"{data_dir.rstrip('/')}/metric_payloads.parquet"), partitions=slots)
+    return _extract(requests, capture_replay(f"{data_dir.rstrip('/')}/metric_payloads.parquet"), partitions=slots)
