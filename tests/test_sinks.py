@@ -39,3 +39,16 @@ def test_append_evolving_adds_and_keeps_columns(spark, tmp_path):
     assert out.columns == ["a", "b", "c", "d"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", 10, None), (2, None, 3, "new")], key=repr)
     assert conflicts == ["c: table bigint, batch double"]
+
+
+def test_read_metric_catalog_both_layouts(spark, tmp_path):
+    from telemetry_spark.sources.catalog import read_metric_catalog
+    grouped = tmp_path / "grouped.csv"
+    grouped.write_text('group,path\nshop,A|b|c\nshop,A|b|c\nShop,A|x\nbank,"B|q, r|s"\n', encoding="utf-8")
+    got = [tuple(r) for r in read_metric_catalog(spark, str(grouped), ["shop", "bank"]).collect()]
+    assert sorted(got) == sorted([("shop", "A|b|c"), ("shop", "A|b|c"), ("bank", "B|q, r|s")])
+    assert read_metric_catalog(spark, str(grouped)).count() == 4
+    plain = tmp_path / "plain.txt"
+    plain.write_text("A|b|c\nA| padded |d\n", encoding="utf-8")
+    got = [tuple(r) for r in read_metric_catalog(spark, str(plain), grouped=False).collect()]
+    assert sorted(got) == [(None, "A| padded |d"), (None, "A|b|c")]
