@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,35 @@ def publish(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, w
     control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
 
 
+def observed(df: DataFrame, widths: dict[str, int], required: tuple[str, ...],
+             name: str) -> tuple[DataFrame, Observation]:
+    """Attach write-time audit metrics to ``df``: rows, rows breaking a NOT NULL rule, rows over a width.
+
+    The metrics are gathered while the write runs (``DataFrame.observe``), so
+    the audit costs no extra pass over the data.
+    """
+    obs = Observation(name)
+    nulls = F.lit(False)
+    for c in required:
+        nulls = nulls | F.col(c).isNull()
+    wide = F.lit(False)
+    for c, w in widths.items():
+        if c in df.columns:
+            wide = wide | F.coalesce(F.length(F.col(c)) > w, F.lit(False))
+    watched = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(nulls).alias("null_required"),
+                         F.count_if(wide).alias("over_width"))
+    return watched, obs
+
+
+def record_audit(spark: SparkSession, target: "ExportTarget", kind: str, obs: Observation) -> None:
+    """Append the metrics of one load to the audit table beside the control table."""
+    m = obs.get
+    row = [(kind, int(m.get("rows", 0)), int(m.get("null_required", 0)), int(m.get("over_width", 0)))]
+    (spark.createDataFrame(row, "kind string, rows bigint, null_required bigint, over_width bigint")
+     .withColumn("recorded_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{target.control_root}_audit"))
+
+
 def governed_sources(payloads: DataFrame, rules: DataFrame, datatype: str) -> DataFrame:
     """Sources of a capture table that an export rule covers; other sources are not loaded
     and their checkpoints are left alone."""
@@ -108,7 +137,9 @@ def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY,
                          tiebreak=("series_no", "point_no"))
     out = rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
-    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
+    watched, obs = observed(out, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS, "metric_load")
+    files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
+    record_audit(spark, target, "metric", obs)
     publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
     return _read_back(spark, target.data_root, out, ("target_table", *schemas.METRIC_COLUMNS))
 
@@ -168,7 +199,10 @@ def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
                                        "summary", "triggeredentity", "affectedentities"),
                          EVENT_KEY, tiebreak=("event_no",))
     out = flatten_events(rows, extra=("target_table", "window_start"))
-    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
+    required = tuple(c for c in schemas.EVENT_COLUMNS if c not in schemas.EVENT_NULLABLE)
+    watched, obs = observed(out, schemas.EVENT_WIDTHS, required, "event_load")
+    files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
+    record_audit(spark, target, "event", obs)
     publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
     return _read_back(spark, target.data_root, out, ("target_table", *schemas.EVENT_COLUMNS))
 

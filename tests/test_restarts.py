@@ -66,3 +66,11 @@ def test_stream_restart_resumes_without_loss_or_duplicates(spark, sf_dir, tmp_pa
     assert got.count() == len(want)
     assert got.select(*METRIC_KEY).distinct().count() == len(want)
     assert spark.read.parquet(target).select("batch_id").distinct().count() == 3
+
+
+def test_load_records_write_time_audit(spark, sf_dir, tmp_path):
+    target = exports.ExportTarget(str(tmp_path / "tables"), str(tmp_path / "control"))
+    written = exports.event_export(spark, sf_dir, target=target).count()
+    audit = spark.read.parquet(f"{target.control_root}_audit").collect()
+    assert len(audit) == 1 and audit[0]["kind"] == "event" and audit[0]["rows"] == written
+    assert audit[0]["over_width"] >= 0 and audit[0]["null_required"] >= 0
