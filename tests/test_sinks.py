@@ -52,3 +52,30 @@ def test_read_metric_catalog_both_layouts(spark, tmp_path):
     plain.write_text("A|b|c\nA| padded |d\n", encoding="utf-8")
     got = [tuple(r) for r in read_metric_catalog(spark, str(plain), grouped=False).collect()]
     assert sorted(got) == [(None, "A| padded |d"), (None, "A|b|c")]
+
+
+def test_conform_table_per_dialect(spark):
+    from telemetry_spark.operators.conform import conform_table
+    df = spark.createDataFrame([(True, datetime.datetime(2026, 1, 1, 12, 0, 0, 987000), "x")],
+                               "flag boolean, ts timestamp, s string")
+    pg = conform_table(df, "postgresql").collect()[0]
+    assert pg["flag"] is True and pg["ts"].microsecond == 987000
+    my = conform_table(df, "mysql").collect()[0]
+    assert my["flag"] == 1 and my["ts"].microsecond == 987000
+    ora = conform_table(df, "oracle").collect()[0]
+    assert ora["flag"] == 1 and ora["ts"] == datetime.datetime(2026, 1, 1, 12, 0, 0)
+
+
+def test_compaction_equals_current_content(spark, tmp_path):
+    from telemetry_spark.streaming.exports import compact, current_content
+    rows = [("t", "c", "a", 1, 10, datetime.datetime(2026, 1, 1), 1, 0),
+            ("t", "c", "a", 1, 20, datetime.datetime(2026, 1, 2), 2, 1),
+            ("t", "c", "a", 2, 30, datetime.datetime(2026, 1, 1), 3, 1)]
+    df = spark.createDataFrame(rows, "target_table string, controller string, application string, id long, "
+                                     "v long, fetched_at timestamp, request_id long, batch_id long")
+    files.write_partitions(df, str(tmp_path / "target"), ["batch_id"])
+    key = ("controller", "application", "id")
+    cur = current_content(spark, str(tmp_path / "target"), key, ("target_table", *key, "v"))
+    snap = compact(spark, str(tmp_path / "target"), key, str(tmp_path / "snapshot")).select("target_table", *key, "v")
+    assert sorted(map(tuple, cur.collect())) == sorted(map(tuple, snap.collect())) == [("t", "c", "a", 1, 20),
+                                                                                        ("t", "c", "a", 2, 30)]
