@@ -9,12 +9,17 @@ replaces its rows instead of adding a second copy.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Concurrent jobs used to clear emptied partitions.
+CLEAR_CONCURRENCY = 8
+
+
 def write_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` under ``root``; others are untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -116,6 +121,12 @@ def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str],
     if not survivors.isEmpty():
         write_partitions(survivors, root, partition_cols)
     empty_schema = T.StructType([f for f in stored.schema.fields if f.name not in partition_cols])
-    for row in folders:
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(row["folder"])
+    empty = spark.createDataFrame([], empty_schema)
+
+    def clear(folder: str) -> None:
+        empty.write.mode("overwrite").parquet(folder)
+
+    # Each emptied partition is a tiny job; submit them concurrently instead of one after another.
+    with ThreadPoolExecutor(max_workers=CLEAR_CONCURRENCY) as pool:
+        list(pool.map(clear, [row["folder"] for row in folders]))
     return rewritten
