@@ -42,15 +42,15 @@ def top_noisy_applications(events: DataFrame, n: int = 10) -> DataFrame:
 
 def event_storm_hours(events: DataFrame, factor: int = 5, minimum: int = 20) -> DataFrame:
     """Hours in which an application raised at least ``factor`` times its median hourly events
-    (lower median over hours with events) and at least ``minimum`` events."""
+    (lower median over hours with events) and at least ``minimum`` events.
+
+    The median is a ``percentile_disc`` window over the application's hourly
+    counts (bounded by its number of hours), so the events are read once.
+    """
     hourly = (events.groupBy(*APP, floor_to(F.col("eventtime"), HOUR_MS).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("type").alias("distinct_types")))
-    w = Window.partitionBy(*APP).orderBy("events")
-    ranked = hourly.withColumn("_i", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*APP)))
-    med = (ranked.where(F.col("_i") == F.floor((F.col("_n") + 1) / 2))
-           .select(*APP, F.col("events").alias("median")))
-    return (hourly.join(med, on=list(APP), how="inner")
+    med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY events) OVER (PARTITION BY controller, application)")
+    return (hourly.withColumn("median", med.cast("long"))
             .where((F.col("events") >= factor * F.col("median")) & (F.col("events") >= minimum))
             .select(*APP, "hour_start", "events", "median", "distinct_types"))
 

@@ -47,10 +47,15 @@ def assign_rules(sources: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select(*keys, *[F.col("_rule")[c].alias(c) for c in rcols])
 
 
-def governed(df: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose (controller, application) has a rule, with the rule attached."""
-    sources = df.select("controller", "application").distinct()
-    return df.join(assign_rules(sources, rules), on=["controller", "application"], how="inner")
+def governed(df: DataFrame, rules: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` whose (controller, application) has a rule, with the rule attached.
+
+    Pass ``sources`` (e.g. the raw capture table) when ``df`` is derived from
+    decoded bodies: listing the sources from ``df`` itself would decode the
+    bodies a second time.
+    """
+    listed = (sources if sources is not None else df).select("controller", "application").distinct()
+    return df.join(assign_rules(listed, rules), on=["controller", "application"], how="inner")
 
 
 def metric_pattern_filter() -> Column:

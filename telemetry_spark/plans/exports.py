@@ -113,9 +113,9 @@ def governed_sources(payloads: DataFrame, rules: DataFrame, datatype: str) -> Da
     return covered.withColumn("datatype", F.lit(datatype))
 
 
-def governed_metric_points(series: DataFrame, rules: DataFrame) -> DataFrame:
+def governed_metric_points(series: DataFrame, rules: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Point occurrences of series kept by their source's rule, with the rule's target table."""
-    kept = SE.governed(drop_missing_metrics(series), rules).where(SE.metric_pattern_filter())
+    kept = SE.governed(drop_missing_metrics(series), rules, sources).where(SE.metric_pattern_filter())
     kept = kept.withColumn("target_table", F.coalesce(F.col("rule_metric_table"), F.lit("metric")))
     return flatten_metrics(kept, extra=("request_id", "fetched_at", "target_table"))
 
@@ -133,7 +133,7 @@ def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     rules = table(spark, data_dir, "app_rules")
     windows = INC.plan_windows(governed_sources(payloads, rules, schemas.METRIC_DATA), checkpoints, now_ms)
-    occ = governed_metric_points(P.decode_metric_series(payloads), rules)
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
     rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY,
                          tiebreak=("series_no", "point_no"))
     out = rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
@@ -178,9 +178,10 @@ def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     return _read_back(spark, target.data_root, out, ("target_table", *schemas.BASELINE_COLUMNS))
 
 
-def governed_events(events: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+def governed_events(events: DataFrame, rules: DataFrame, catalog: DataFrame,
+                    sources: DataFrame | None = None) -> DataFrame:
     """Decoded events kept by their source's rule (types, severities) and known to the catalog."""
-    kept = SE.in_catalog(SE.governed(events, rules).where(SE.event_rule_filter()), catalog)
+    kept = SE.in_catalog(SE.governed(events, rules, sources).where(SE.event_rule_filter()), catalog)
     return kept.withColumn("target_table", F.coalesce(F.col("rule_event_table"), F.lit("event")))
 
 
@@ -192,7 +193,7 @@ def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     rules = table(spark, data_dir, "app_rules")
     windows = INC.plan_windows(governed_sources(payloads, rules, schemas.EVENT_DATA), checkpoints, now_ms)
-    ev = governed_events(P.decode_events(payloads), rules, table(spark, data_dir, "event_catalog"))
+    ev = governed_events(P.decode_events(payloads), rules, table(spark, data_dir, "event_catalog"), payloads)
     sliced = INC.slice_by_windows(ev, windows, "eventtime")
     rows = latest_by_key(sliced.select("controller", "application", "id", "request_id", "fetched_at", "event_no",
                                        "target_table", "window_start", "eventtime", "type", "subtype", "severity",
@@ -224,7 +225,7 @@ def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_
     spans = windows.groupBy("controller", "application").agg(
         F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
         F.lit(True).alias("planned"))
-    occ = governed_metric_points(P.decode_metric_series(payloads), table(spark, data_dir, "app_rules"))
+    occ = governed_metric_points(P.decode_metric_series(payloads), table(spark, data_dir, "app_rules"), payloads)
     span_rows = INC.slice_by_windows(occ, spans, "starttimeinmillis")
     rows = latest_by_key(span_rows, METRIC_KEY, tiebreak=("series_no", "point_no"))
     step = INC.DEFAULT_MAX_SPAN_MS
@@ -266,7 +267,8 @@ def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl
                            is_source & (F.col("starttimeinmillis") >= F.lit(ts)), layout)
     end = min(now_ms - INC.DEFAULT_DELAY_MS, ts + INC.DEFAULT_MAX_SPAN_MS)
     payloads = captures(spark, data_dir, "metric_payloads").where(is_source)
-    series = SE.governed(drop_missing_metrics(P.decode_metric_series(payloads)), table(spark, data_dir, "app_rules"))
+    series = SE.governed(drop_missing_metrics(P.decode_metric_series(payloads)), table(spark, data_dir, "app_rules"),
+                         payloads)
     occ = flatten_metrics(series.withColumn("target_table", F.coalesce(F.col("rule_metric_table"), F.lit("metric"))),
                           extra=("request_id", "fetched_at", "target_table"))
     occ = occ.where((F.col("starttimeinmillis") >= F.lit(ts)) & (F.col("starttimeinmillis") < F.lit(end)))
@@ -285,9 +287,9 @@ def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows attempted, loaded, rejected and truncated per target event table in one event load."""
-    ev = latest_by_key(P.decode_events(captures(spark, data_dir, "event_payloads")), EVENT_KEY,
-                       tiebreak=("event_no",))
-    ruled = SE.governed(ev, table(spark, data_dir, "app_rules")).withColumn(
+    payloads = captures(spark, data_dir, "event_payloads")
+    ev = latest_by_key(P.decode_events(payloads), EVENT_KEY, tiebreak=("event_no",))
+    ruled = SE.governed(ev, table(spark, data_dir, "app_rules"), payloads).withColumn(
         "target_table", F.coalesce(F.col("rule_event_table"), F.lit("event")))
     flat = flatten_events(ruled, extra=("target_table",))
     required = ["controller", "application", "id", "eventtime", "type", "severity", "triggeredentityid",

@@ -84,7 +84,8 @@ def build_topology(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events counted per rule-named target table."""
     ev = distinct_events(spark, data_dir)
-    ruled = SE.governed(ev.select("controller", "application", "id"), table(spark, data_dir, "app_rules"))
+    ruled = SE.governed(ev.select("controller", "application", "id"), table(spark, data_dir, "app_rules"),
+                        table(spark, data_dir, "event_payloads"))
     target = F.coalesce(F.col("rule_event_table"), F.lit("event"))
     return (ruled.groupBy(target.alias("target_table"), "controller", "application")
             .agg(F.count(F.lit(1)).alias("rows")))
