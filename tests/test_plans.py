@@ -30,3 +30,12 @@ def test_no_python_evaluation(spark, sf_dir, job):
     plan = physical(job(spark, sf_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_bodies_are_decoded_once(spark, sf_dir):
+    from telemetry_spark.plans.common import captures, table
+    from telemetry_spark.sources import payloads as P
+    p = captures(spark, sf_dir, "metric_payloads")
+    governed = exports.governed_metric_points(P.decode_metric_series(p), table(spark, sf_dir, "app_rules"), p)
+    assert physical(governed).count("from_json(") == 1
+    assert physical(reports.event_storm_hours(spark, sf_dir)).count("from_json(") == 1
