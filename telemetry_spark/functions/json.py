@@ -11,7 +11,7 @@ def array_text(body: Column) -> Column:
     one-element array; bodies that are not arrays are invalid captures.
     Cut-off arrays are rejected by ``from_json`` itself.
     """
-    return F.when(F.ltrim(body).startswith("["), body)
+    return F.when(F.ltrim(body, F.lit(" \t\r\n")).startswith("["), body)
 
 
 def body_status(body: Column) -> Column:

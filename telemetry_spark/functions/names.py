@@ -49,18 +49,18 @@ def csv_table_name(name: Column) -> Column:
 
 
 def unique_names(cleaned: list[str], taken: list[str], limit: int) -> list[str]:
-    """Make cleaned column names unique ignoring case, then cut and lower-case them.
+    """Cut and lower-case cleaned column names, and make them unique and legal within ``limit``.
 
-    A name clashing with an earlier one (or with ``taken``) gets ``_2``,
-    ``_3`` and upward.  Runs on the driver over a search's field list, which
+    A name clashing with an earlier one (or with ``taken``), or one that the
+    cut turns into a reserved word, gets ``_2``, ``_3`` and upward.  Runs on the driver over a search's field list, which
     is schema metadata, not data.
     """
     seen = {t.lower() for t in taken}
     out = []
     for name in cleaned:
-        candidate, k = name, 2
-        while candidate.lower() in seen:
-            candidate, k = f"{name}_{k}", k + 1
-        seen.add(candidate.lower())
-        out.append(candidate[:limit].lower())
+        candidate, k = name[:limit].lower(), 2
+        while candidate in seen or candidate in RESERVED_WORDS:
+            candidate, k = f"{name[:limit - len(str(k)) - 1]}_{k}".lower(), k + 1
+        seen.add(candidate)
+        out.append(candidate)
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark import schemas
 from telemetry_spark.functions.timefmt import DAY_MS, HOUR_MS, MINUTE_MS
+from telemetry_spark.operators.joins import checked_broadcast
 
 DEFAULT_LOOKBACK_MS = 48 * HOUR_MS
 DEFAULT_DELAY_MS = 5 * MINUTE_MS
@@ -84,8 +85,8 @@ def slice_by_windows(rows: DataFrame, windows: DataFrame, time_col: str,
     """Keep rows inside their own source's ``[window_start, window_end)``.
 
     ``windows`` has one row per source, so the join is an equi-join on the
-    source keys with the range as a residual predicate; adaptive execution
-    broadcasts the windows once their size is known.  The planned window
+    source keys with the range as a residual predicate, and the windows are
+    broadcast after a check of their number, so rows of a busy source stay put.  The planned window
     replaces any requested window the rows carry from their fetch.  Optional literal
     ``bounds`` (earliest start, latest end) filter rows before the join.
     """
@@ -93,7 +94,7 @@ def slice_by_windows(rows: DataFrame, windows: DataFrame, time_col: str,
     rows = rows.drop("window_start", "window_end")
     if bounds is not None:
         rows = rows.where((F.col(time_col) >= F.lit(bounds[0])) & (F.col(time_col) < F.lit(bounds[1])))
-    joined = rows.join(w, on=list(keys), how="inner")
+    joined = rows.join(checked_broadcast(w), on=list(keys), how="inner")
     return joined.where((F.col(time_col) >= F.col("window_start")) & (F.col(time_col) < F.col("window_end")))
 
 

@@ -13,8 +13,8 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     Used for configuration tables (rules, catalogs, listings) whose size is
-    not promised; beyond the bound the join falls back to a shuffled join,
-    which adaptive execution may still turn into a broadcast at runtime.
+    not promised.  Beyond the bound an equi-join is shuffled, unless adaptive
+    execution turns it into a broadcast at runtime.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_spark.functions.paths import WILDCARD, segments
-
-# Safety bound on tree depth; a deeper chain of parents indicates a cycle.
-MAX_TREE_DEPTH = 64
+from telemetry_spark.operators.joins import checked_broadcast
 
 
 def walk_metric_tree(nodes: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -22,7 +20,8 @@ def walk_metric_tree(nodes: DataFrame, prefix: str | None = None) -> DataFrame:
 
     The walk descends one level per step with an equi-join of the frontier
     against the nodes on ``parent_id``, so each step is a distributed join
-    and the number of steps is the tree depth.  Each level is saved with a
+    and the number of steps is the tree depth.  The walk starts at the roots and every node has one parent,
+    so it ends.  Each level is saved with a
     reliable checkpoint, which cuts the lineage and survives executor loss.  With ``prefix``, only leaves whose
     leading segments equal the prefix's segments are kept.
     """
@@ -33,7 +32,7 @@ def walk_metric_tree(nodes: DataFrame, prefix: str | None = None) -> DataFrame:
         "node_id", "controller", "application", "node_type", "ordinal",
         F.array("name").alias("segs"))
     leaves = []
-    for level in range(MAX_TREE_DEPTH):
+    while True:
         leaves.append(frontier.where(F.col("node_type") == "leaf"))
         nxt = (frontier.select(F.col("node_id").alias("_parent"), "controller", "application", "segs")
                .join(children, on="_parent", how="inner")
@@ -110,7 +109,7 @@ def match_paths(paths: DataFrame, patterns: DataFrame, keys: tuple[str, ...] = (
                               lambda i: F.element_at("_ps", i + 1) == F.lit(WILDCARD)).alias("_stars"))
     shapes = pat.select(*keys, "_depth", "_stars").distinct()
     p = paths.withColumn("_segs", segments(F.col(path_col))).withColumn("_depth", F.size("_segs"))
-    masked = (p.join(shapes, on=[*keys, "_depth"], how="inner")
+    masked = (p.join(checked_broadcast(shapes), on=[*keys, "_depth"], how="inner")
               .withColumn("_masked", F.array_join(F.transform(
                   "_segs", lambda s, i: F.when(F.array_contains("_stars", i), F.lit(WILDCARD)).otherwise(s)),
                   "|")))

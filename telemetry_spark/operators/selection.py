@@ -31,16 +31,18 @@ def rule_columns(rules: DataFrame) -> DataFrame:
 def assign_rules(sources: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach the governing rule (``rule_*`` columns) to each distinct source.
 
-    Sources without a rule are dropped.  The rule table is broadcast after a
-    size check, so the match (a regex predicate, not an equi-join) runs
-    locally against each source row.
+    Sources without a rule are dropped.  Explicit rules are joined by name, so
+    there may be any number of them; only the regex rules, which have no key,
+    are matched against each source.
     """
     keys = sources.columns
-    r = checked_broadcast(rule_columns(rules))
+    r = rule_columns(rules)
     applies = F.col("rule_controller").isNull() | (F.col("rule_controller") == F.col("controller"))
-    explicit = ~F.col("rule_is_regex") & (F.lower(F.col("rule_name")) == F.lower(F.col("application")))
-    regex = F.col("rule_is_regex") & full_match(F.col("application"), F.col("rule_name"))
-    matched = sources.join(r, applies & (explicit | regex), "inner")
+    explicit = sources.join(r.where(~F.col("rule_is_regex")),
+                            applies & (F.lower(F.col("rule_name")) == F.lower(F.col("application"))), "inner")
+    regex = sources.join(checked_broadcast(r.where(F.col("rule_is_regex"))),
+                         applies & full_match(F.col("application"), F.col("rule_name")), "inner")
+    matched = explicit.unionByName(regex)
     rcols = [c for c in r.columns]
     best = (matched.groupBy(*keys)
             .agg(F.min_by(F.struct(*rcols), F.struct("rule_is_regex", "rule_ordinal")).alias("_rule")))
@@ -55,7 +57,7 @@ def governed(df: DataFrame, rules: DataFrame, sources: DataFrame | None = None)
     bodies a second time.
     """
     listed = (sources if sources is not None else df).select("controller", "application").distinct()
-    return df.join(assign_rules(listed, rules), on=["controller", "application"], how="inner")
+    return df.join(checked_broadcast(assign_rules(listed, rules)), on=["controller", "application"], how="inner")
 
 
 def metric_pattern_filter() -> Column:
@@ -176,4 +178,4 @@ def attach_baselines(series: DataFrame, selected: DataFrame) -> DataFrame:
     """Pair each metric series with its application's selected baselines."""
     b = selected.select("controller", "application", F.col("id").alias("baseline_id"),
                         F.col("name").alias("baseline"))
-    return series.join(b, on=["controller", "application"], how="inner")
+    return series.join(checked_broadcast(b), on=["controller", "application"], how="inner")

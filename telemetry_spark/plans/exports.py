@@ -29,6 +29,7 @@ from telemetry_spark.operators import selection as SE
 from telemetry_spark.operators.conform import fit_to_size
 from telemetry_spark.operators.flatten import (EVENT_KEY, METRIC_KEY, drop_missing_metrics, flatten_baselines,
                                                flatten_events, flatten_metrics, purge_empty_baselines)
+from telemetry_spark.operators.joins import checked_broadcast
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.plans import searches as SJ
 from telemetry_spark.plans.common import AS_OF_MS, captures, table
@@ -56,14 +57,25 @@ class ExportTarget:
         return cls(f"{base}/tables", f"{base}/control")
 
 
-def failed_sources(payloads: DataFrame, windows: DataFrame) -> DataFrame:
-    """Sources with a null or invalid capture overlapping their planned window."""
-    bad = payloads.where(body_status(F.col("body")).isin("null", "invalid")).select(
-        "controller", "application", F.col("window_start").alias("_fs"), F.col("window_end").alias("_fe"))
-    w = windows.where("planned").select("controller", "application", "window_start", "window_end")
-    return (bad.join(w, on=["controller", "application"], how="inner")
-            .where((F.col("_fs") < F.col("window_end")) & (F.col("_fe") > F.col("window_start")))
-            .select("controller", "application").distinct())
+def held_windows(payloads: DataFrame, windows: DataFrame) -> DataFrame:
+    """Planned windows that are not wholly captured: (controller, application, window_start).
+
+    That is a window which no capture overlaps, or one which a null or invalid
+    capture overlaps, unless a good capture of the same request covers the
+    failed one, as after a later fetch.
+    """
+    source = ["controller", "application"]
+    request = [*source, *(c for c in ("metric_pattern", "baseline_id") if c in payloads.columns)]
+    w = checked_broadcast(windows.where("planned").select(*source, "window_start", "window_end"))
+    fetched = payloads.select(*request, F.col("window_start").alias("_fs"), F.col("window_end").alias("_fe"), "body")
+    within = fetched.join(w, source).where("_fs < window_end AND _fe > window_start").select(
+        *request, "window_start", "_fs", "_fe", body_status(F.col("body")).isin("null", "invalid").alias("_bad")).distinct()
+    good = within.where("NOT _bad").select(*request, "window_start", F.col("_fs").alias("_gs"), F.col("_fe").alias("_ge"))
+    bad = within.where("_bad").join(good, [*request, "window_start"], "left").groupBy(*request, "window_start", "_fs", "_fe").agg(
+        F.coalesce(F.bool_or((F.col("_gs") <= F.col("_fs")) & (F.col("_ge") >= F.col("_fe"))), F.lit(False)).alias("_again"))
+    missing = windows.where("planned").join(within.select(*source, "window_start").distinct(), [*source, "window_start"], "left_anti")
+    return missing.select(*source, "window_start").unionByName(
+        bad.where("NOT _again").select(*source, "window_start")).distinct()
 
 
 def publish(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, windows: DataFrame,
@@ -71,7 +83,8 @@ def publish(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, w
     """Advance the checkpoints of loaded sources (not held ones) and publish the control table."""
     done = windows.where("planned")
     if held is not None:
-        done = done.join(held, on=["controller", "application"], how="left_anti")
+        keys = [c for c in ("controller", "application", "window_start") if c in held.columns]
+        done = done.join(held, on=keys, how="left_anti")
     current = control.read_control(spark, target.control_root, checkpoints)
     control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
 
@@ -140,7 +153,7 @@ def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     watched, obs = observed(out, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS, "metric_load")
     files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
     record_audit(spark, target, "metric", obs)
-    publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
+    publish(spark, target, checkpoints, windows, held_windows(payloads, windows))
     return _read_back(spark, target.data_root, out, ("target_table", *schemas.METRIC_COLUMNS))
 
 
@@ -162,12 +175,12 @@ def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     """Incremental baseline load in each source's metric window; returns the rows it wrote."""
     target = target or ExportTarget.fresh(spark, "baseline_export")
     payloads = captures(spark, data_dir, "baseline_payloads")
-    checkpoints = table(spark, data_dir, "checkpoints")
+    checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     sources = payloads.select("controller", "application").distinct()
     ruled = SE.assign_rules(sources, table(spark, data_dir, "app_rules"))
     windows = INC.plan_windows(sources.withColumn("datatype", F.lit(schemas.METRIC_DATA)), checkpoints, now_ms)
     defs = selected_definitions(table(spark, data_dir, "baseline_defs"), ruled)
-    fetched = payloads.join(defs, on=["controller", "application", "baseline_id"], how="inner")
+    fetched = payloads.join(checked_broadcast(defs), on=["controller", "application", "baseline_id"], how="inner")
     series = purge_empty_baselines(P.decode_baseline_series(fetched))
     flat = flatten_baselines(series, extra=("request_id", "fetched_at", "target_table"))
     key = ("controller", "application", "baseline", "metricid", "starttimeinmillis")
@@ -204,7 +217,7 @@ def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     watched, obs = observed(out, schemas.EVENT_WIDTHS, required, "event_load")
     files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
     record_audit(spark, target, "event", obs)
-    publish(spark, target, checkpoints, windows, failed_sources(payloads, windows))
+    publish(spark, target, checkpoints, windows, held_windows(payloads, windows))
     return _read_back(spark, target.data_root, out, ("target_table", *schemas.EVENT_COLUMNS))
 
 
@@ -215,17 +228,24 @@ def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_
     The selected, de-duplicated rows of all catch-up windows are computed
     once and saved with a reliable checkpoint; each window index is then
     written and its sources' checkpoints advanced before the next one, so a
-    stop resumes at the next window.
+    stop resumes at the next window.  A source's checkpoint stays before its
+    first window that is not wholly captured.  Returns what the target holds
+    for the loaded windows; with nothing left to load, no rows.
     """
     target = target or ExportTarget.fresh(spark, "metric_backfill_export")
     payloads = captures(spark, data_dir, "metric_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
-    sources = INC.sources_of(payloads, schemas.METRIC_DATA)
-    windows = INC.backfill_windows(sources, checkpoints, now_ms).withColumn("planned", F.lit(True))
+    rules = table(spark, data_dir, "app_rules")
+    sources = governed_sources(payloads, rules, schemas.METRIC_DATA)
+    windows = INC.backfill_windows(sources, checkpoints, now_ms).withColumn("planned", F.lit(True)).checkpoint()
+    first_held = held_windows(payloads, windows).groupBy("controller", "application").agg(
+        F.min("window_start").alias("_held"))
+    loaded = windows.join(first_held, ["controller", "application"], "left").where(
+        "_held IS NULL OR window_start < _held").drop("_held").checkpoint()
     spans = windows.groupBy("controller", "application").agg(
         F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
         F.lit(True).alias("planned"))
-    occ = governed_metric_points(P.decode_metric_series(payloads), table(spark, data_dir, "app_rules"), payloads)
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
     span_rows = INC.slice_by_windows(occ, spans, "starttimeinmillis")
     rows = latest_by_key(span_rows, METRIC_KEY, tiebreak=("series_no", "point_no"))
     step = INC.DEFAULT_MAX_SPAN_MS
@@ -233,13 +253,16 @@ def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_
     staged = rows.withColumn("k", k).withColumn(
         "window_start", F.col("window_start") + F.col("k").cast("long") * step).checkpoint()
     max_k = windows.agg(F.max("k")).first()[0]
-    for i in range(0 if max_k is None else max_k + 1):
-        part = staged.where(F.col("k") == i).select("target_table", "window_start", *schemas.METRIC_COLUMNS)
+    out = staged.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
+    if max_k is None:
+        return out
+    for i in range(max_k + 1):
+        part = staged.where(F.col("k") == i).select(*out.columns)
         files.write_partitions(part, target.data_root, LOAD_PARTITIONS)
         current = control.read_control(spark, target.control_root, checkpoints)
-        done = windows.where(F.col("k") == i)
+        done = loaded.where(F.col("k") == i)
         control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
-    return _read_back(spark, target.data_root, part, ("target_table", "window_start", *schemas.METRIC_COLUMNS))
+    return _read_back(spark, target.data_root, out, ("target_table", "window_start", *schemas.METRIC_COLUMNS))
 
 
 def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl-north.example.net",
@@ -337,32 +360,38 @@ QUALIFY row_number() OVER (PARTITION BY controller, application, id
 
 def analytics_search_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
                             target: ExportTarget | None = None) -> DataFrame:
-    """Run each account's configured and saved searches over the account's next window,
-    write one table per search, and advance the account's checkpoint if every search succeeded.
+    """Run each account's configured and saved searches over the search's next window,
+    write one table per search, and advance the checkpoint of each search that succeeded.
 
     Returns one summary row per search (window, table, status, rows).
     """
     target = target or ExportTarget.fresh(spark, "analytics_search_export")
     defs = table(spark, data_dir, "saved_searches")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
-    accounts = INC.sources_of(defs, schemas.ANALYTICS_DATA, controller="account",
-                              application=F.lit(schemas.ANALYTICS_APPLICATION))
-    windows = INC.plan_windows(accounts, checkpoints, now_ms)
-    plan = {r["controller"]: (r["window_start"], r["window_end"], r["planned"]) for r in windows.collect()}
+    searches = defs.select(F.col("account").alias("controller"), "search_name", F.concat(
+        F.lit(f"{schemas.ANALYTICS_APPLICATION}/"), "search_name").alias("application")).distinct()
+    # A search without a checkpoint of its own goes on from its account's.
+    shared = checkpoints.where(F.lower("application") == schemas.ANALYTICS_APPLICATION.lower()).select(
+        F.lower("controller").alias("_account"), "datatype", "lastruntimestamp")
+    own = INC.with_checkpoint(searches.withColumn("datatype", F.lit(schemas.ANALYTICS_DATA)), checkpoints)
+    begun = (own.where("checkpoint IS NULL").drop("datatype").join(shared, F.lower("controller") == F.col("_account"))
+             .select(*schemas.CONTROL_COLUMNS))
+    windows = INC.plan_windows(searches.withColumn("datatype", F.lit(schemas.ANALYTICS_DATA)),
+                               checkpoints.select(*schemas.CONTROL_COLUMNS).unionByName(begun), now_ms)
+    plan = {(r["controller"], r["search_name"]): (r["window_start"], r["window_end"], r["planned"]) for r in windows.collect()}
     targets = SJ.search_targets(spark, data_dir, SJ.SEARCH_TABLE_PREFIX)
     tx = table(spark, data_dir, "transactions")
     out, failed = [], set()
     for s in defs.orderBy("ordinal").collect():
-        ws, we, planned = plan[s["account"]]
+        ws, we, planned = plan[s["account"], s["search_name"]]
         if not planned:
             continue
         res = SJ.run_and_write(spark, s.asDict(), tx, (ws, we),
-                                f"{target.data_root}/{targets[s['search_name']]}/window_start={ws}")
+                               f"{target.data_root}/{targets[s['search_name']]}/window_start={ws}")
         if res["status"] != "ok":
-            failed.add(s["account"])
+            failed.add((s["account"], f"{schemas.ANALYTICS_APPLICATION}/{s['search_name']}"))
         out.append(res)
-    held = spark.createDataFrame([(a, schemas.ANALYTICS_APPLICATION) for a in sorted(failed)],
-                                 "controller string, application string")
+    held = spark.createDataFrame(sorted(failed), "controller string, application string")
     publish(spark, target, checkpoints, windows, held)
     return spark.createDataFrame(out, SJ.SUMMARY_SCHEMA)
 
@@ -380,7 +409,14 @@ def search_capture_export(spark: SparkSession, data_dir: str,
         fields = SR.search_fields(one)
         names = SR.postgresql_columns(spark, [label for label, _ in fields])
         typed = SR.tabulate_results(one, fields, names)
-        files.append_evolving(spark, typed, f"{target.data_root}/{table_name}")
+        path = f"{target.data_root}/{table_name}"
+        if files.path_exists(spark, path):  # a repeated run adds only what is new
+            stored = spark.read.parquet(path).select("request_id", "page_no", "row_no")
+            one = one.join(stored, stored.columns, "left_anti").checkpoint()
+            typed = SR.tabulate_results(one, fields, names)
+        _, conflicts = files.append_evolving(spark, typed, path)
+        if conflicts:
+            raise ValueError(f"{table_name} was not changed: {'; '.join(conflicts)}")
         cells = SR.cell_map(F.col("fields"), F.col("cells"))
         failed = F.array_compact(F.array(*[
             F.when(cells[label].isNotNull() & SR.typed_cell(cells[label], typ).isNull(), F.lit(label))
@@ -397,7 +433,8 @@ def search_capture_export(spark: SparkSession, data_dir: str,
 def _capture_targets(spark: SparkSession, rows: DataFrame, prefix: str) -> dict[str, str]:
     names = rows.select("search_name").distinct().select(
         "search_name", postgresql_table_name(F.concat(F.lit(prefix), F.col("search_name"))).alias("t"))
-    return {r["search_name"]: r["t"] for r in names.collect()}
+    return SJ.distinct_targets({r["search_name"]: r["t"] for r in names.collect()})
+
 
 LOAD_AUDIT_SQL = f"""WITH {EVENT_ROWS},
 esrc AS (SELECT DISTINCT controller, application FROM event),

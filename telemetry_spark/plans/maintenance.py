@@ -14,9 +14,10 @@ from telemetry_spark import schemas
 from telemetry_spark.operators import conform as C
 from telemetry_spark.operators import maintenance as M
 from telemetry_spark.operators.flatten import flatten_baselines, flatten_events, flatten_metrics, purge_empty_baselines
+from telemetry_spark.operators.joins import checked_broadcast
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.operators.searches import kept_result_rows
-from telemetry_spark.plans.common import CUTOFF_MS, captures, distinct_events, metric_points
+from telemetry_spark.plans.common import CUTOFF_MS, captures, distinct_events, metric_points, table
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, METRIC_OCCURRENCES
 from telemetry_spark.session import new_work_dir
 from telemetry_spark.sinks import files
@@ -223,14 +224,18 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     the declared width: widen) or wrong nullability (nulls in a NOT NULL
     column: report).
     """
+    names = checked_broadcast(table(spark, data_dir, "baseline_defs").select(F.col("id").alias("baseline_id"), "name"))
+    named = baseline_rows(spark, data_dir).join(names, "baseline_id", "left").withColumn("baseline", F.col("name")).select(
+        *schemas.BASELINE_COLUMNS)
     needed = (_observed_catalog("metric", metric_points(spark, data_dir))
-              .unionByName(_observed_catalog("baseline", baseline_rows(spark, data_dir)
-                                             .select(*[c for c in schemas.BASELINE_COLUMNS if c != "baseline"])))
+              .unionByName(_observed_catalog("baseline", named))
               .unionByName(_observed_catalog("event", event_rows(spark, data_dir))))
     declared = _declared_catalog(spark)
     drift = C.schema_drift(needed, declared)
-    return drift.withColumn("status", F.when((F.col("status") == "wrong_nullability") & ~F.col("expected_nullable"),
-                                             F.lit("ok")).otherwise(F.col("status")))
+    # A column that may hold nulls but has none is no conflict.
+    fine = (F.col("status") == "wrong_nullability") & ~F.col("expected_nullable")
+    return (drift.withColumn("action", F.when(fine, F.lit("none")).otherwise(F.col("action")))
+            .withColumn("status", F.when(fine, F.lit("ok")).otherwise(F.col("status"))))
 
 WRITE_CSV_SQL = f"""WITH {METRIC_OCCURRENCES}
 SELECT controller, application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis,

@@ -85,10 +85,10 @@ def application_health_summary(spark: SparkSession, data_dir: str, now_ms: int =
     errors = (distinct_events(spark, data_dir)
               .where((F.col("severity") == "ERROR") & (F.col("eventtime") >= lo) & (F.col("eventtime") < hi))
               .groupBy("controller", "application").agg(F.count(F.lit(1)).alias("error_events")))
-    tx = R.unique_transactions(table(spark, data_dir, "transactions"))
     in_day = ((F.col("eventTimestamp") >= F.timestamp_millis(F.lit(lo))) &
               (F.col("eventTimestamp") < F.timestamp_millis(F.lit(hi))))
-    slow = (tx.where(F.col("userExperience").isin(*R.BAD_EXPERIENCES) & in_day)
+    slow_in_day = table(spark, data_dir, "transactions").where(F.col("userExperience").isin(*R.BAD_EXPERIENCES) & in_day)
+    slow = (R.unique_transactions(slow_in_day)
             .groupBy("application").agg(F.count(F.lit(1)).alias("slow_txn")))
     cp = (checkpoint_lookup(table(spark, data_dir, "checkpoints"))
           .where(F.col("_k_datatype") == schemas.METRIC_DATA.lower()))

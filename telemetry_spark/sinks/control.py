@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from telemetry_spark import schemas
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers under ``root``; with ``complete`` only those whose write finished."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -25,7 +26,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -41,8 +42,11 @@ def read_control(spark: SparkSession, root: str, initial: DataFrame | None = Non
 
 
 def write_control(spark: SparkSession, root: str, table: DataFrame) -> int:
-    """Publish a new version of the control table and return its number."""
-    v = _versions(spark, root)
+    """Publish a new version of the control table and return its number.
+
+    Numbers go on after every folder there is, also one that a stopped write left incomplete.
+    """
+    v = _versions(spark, root, complete=False)
     nxt = (v[-1] + 1) if v else 0
     table.select(*schemas.CONTROL_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(f"{root}/v={nxt}")
     return nxt

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ CLEAR_CONCURRENCY = 8
 
 
 def write_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``root``; others are untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` under ``root``; others are untouched.
+
+    Rows are brought together by partition first, so that each one gets few
+    files; adaptive execution splits the large ones.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(root))
 
 
@@ -65,34 +70,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+# Column types whose every value also fits the wider type.
+WIDER = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("float", "double"), ("int", "double")}
+
+
 def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
     """Append ``batch`` to the parquet table at ``path``, evolving its schema additively.
 
     Columns missing from the table are added (old rows read them as null);
-    columns the batch lacks are kept and filled with null.  A column whose
-    type differs is cast to the table's type and reported, never changed.
-    Returns the table as read back (table columns first, then new ones)
-    and the list of reported conflicts.
+    columns the batch lacks are kept and filled with null.  If a column's
+    values may not fit the table's type, nothing is appended and the table
+    stays as it is, so no value is altered or lost.  Returns the table as read
+    back (table columns first, then new ones) and the conflicts found.
     """
-    try:
-        existing = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception:
-        existing = T.StructType([])
-    have = {f.name: f for f in existing.fields}
-    conflicts, cols = [], []
+    existing = (spark.read.option("mergeSchema", "true").parquet(path).schema if path_exists(spark, path)
+                else T.StructType([]))
+    types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
+    conflicts = []
     for f in existing.fields:
-        if f.name in batch.columns:
-            bt = batch.schema[f.name].dataType
-            if bt != f.dataType:
-                conflicts.append(f"{f.name}: table {f.dataType.simpleString()}, batch {bt.simpleString()}")
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    new = [c for c in batch.columns if c not in have]
-    cols += [F.col(c) for c in new]
-    batch.select(*cols).write.mode("append").parquet(path)
-    order = [f.name for f in existing.fields] + new
-    return spark.read.option("mergeSchema", "true").parquet(path).select(*order), conflicts
+        own, table = types.get(f.name, f.dataType.simpleString()), f.dataType.simpleString()
+        if own != table and (own, table) not in WIDER:
+            conflicts.append(f"{f.name}: table {table}, batch {own}")
+    new = [c for c in batch.columns if c not in existing.names]
+    if conflicts:
+        return spark.read.option("mergeSchema", "true").parquet(path).select(*existing.names), conflicts
+    cols = [(F.col(f.name) if f.name in types else F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.fields]
+    batch.select(*cols, *new).write.mode("append").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path).select(*existing.names, *new), []
 
 
 def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str], doomed,
@@ -128,5 +137,6 @@ def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str],
 
     # Each emptied partition is a tiny job; submit them concurrently instead of one after another.
     with ThreadPoolExecutor(max_workers=CLEAR_CONCURRENCY) as pool:
-        list(pool.map(clear, [row["folder"] for row in folders]))
+        # File paths are given URL-encoded.
+        list(pool.map(clear, [unquote(row["folder"]) for row in folders]))
     return rewritten

@@ -1,8 +1,7 @@
 """Append exported tables to relational databases over JDBC.
 
 Spark's JDBC writer creates a missing table and appends in batches; the
-column types below give each dialect the widths and types of the exported
-table layouts.  Rows should pass :func:`telemetry_spark.operators.conform.conform_table`
+column types below give text columns the widths of the exported table layouts.  Rows should pass :func:`telemetry_spark.operators.conform.conform_table`
 for the dialect first.
 """
 
@@ -10,40 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Logical column type per dialect: string, integer, float, boolean, date.
-DIALECT_TYPES = {
-    "oracle": {"string": "VARCHAR2({w})", "integer": "NUMBER(22)", "float": "NUMBER(22)",
-               "boolean": "NUMBER(1)", "date": "DATE"},
-    "mysql": {"string": "VARCHAR({w})", "integer": "BIGINT", "float": "DOUBLE", "boolean": "TINYINT",
-              "date": "TIMESTAMP"},
-    "postgresql": {"string": "VARCHAR({w})", "integer": "BIGINT", "float": "DOUBLE PRECISION",
-                   "boolean": "BOOLEAN", "date": "TIMESTAMP"},
-    "sqlserver": {"string": "VARCHAR({w})", "integer": "BIGINT", "float": "FLOAT", "boolean": "TINYINT",
-                  "date": "DATETIME"},
-}
 DEFAULT_WIDTH = 120
 
 
-def column_types(df: DataFrame, dialect: str, widths: dict[str, int] | None = None) -> str:
-    """``createTableColumnTypes`` text for ``df`` in ``dialect``."""
-    types = DIALECT_TYPES[dialect.lower()]
-    out = []
-    for f in df.schema.fields:
-        t = f.dataType.typeName()
-        logical = {"string": "string", "long": "integer", "integer": "integer", "short": "integer",
-                   "double": "float", "float": "float", "decimal": "float", "boolean": "boolean",
-                   "timestamp": "date", "date": "date"}.get(t, "string")
-        out.append(f"{f.name} {types[logical].format(w=(widths or {}).get(f.name, DEFAULT_WIDTH))}")
-    return ", ".join(out)
+def column_types(df: DataFrame, widths: dict[str, int] | None = None) -> str:
+    """``createTableColumnTypes`` text: the width of each text column.
+
+    The option takes Spark SQL types, which Spark's dialect for the database
+    translates; all other columns get the dialect's own type, so numbers keep
+    their fraction.
+    """
+    return ", ".join(f"`{f.name}` VARCHAR({(widths or {}).get(f.name, DEFAULT_WIDTH)})"
+                     for f in df.schema.fields if f.dataType.typeName() == "string")
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, dialect: str, properties: dict[str, str] | None = None,
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                widths: dict[str, int] | None = None, batch_size: int = 1000, partitions: int = 8) -> None:
     """Create ``table`` if absent and append ``df``.
 
-    ``partitions`` caps concurrent connections to protect the target.
+    ``partitions`` bounds the concurrent connections, to protect the target.
     """
-    (df.coalesce(partitions).write.mode("append")
-     .option("createTableColumnTypes", column_types(df, dialect, widths))
+    (df.repartition(partitions).write.mode("append")
+     .option("createTableColumnTypes", column_types(df, widths))
      .option("batchsize", batch_size)
      .jdbc(url, table, properties=properties or {}))

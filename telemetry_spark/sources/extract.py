@@ -23,16 +23,16 @@ RESULT_FIELDS = ("page_no int, status string, attempts int, body string, error s
 
 
 def extract_partitioned(requests: DataFrame, fetch: Fetch, partitions: int = 50, attempts: int = 3,
-                        backoff_s: float = 0.5, max_pages: int = 10_000) -> DataFrame:
-    """Run every request through ``fetch``; one output row per fetched page."""
+                        backoff_s: float = 0.5) -> DataFrame:
+    """Run every request through ``fetch`` to the end of its scroll; one output row per fetched page."""
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in requests.schema.fields] + [RESULT_FIELDS])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            columns = [*pdf.columns, "page_no", "status", "attempts", "body", "error", "fetched_at"]
             for req in pdf.to_dict("records"):
                 cursor, page = None, 0
-                while page < max_pages:
+                while True:
                     body, nxt, err, tries = None, None, None, 0
                     for tries in range(1, attempts + 1):
                         try:
@@ -42,13 +42,11 @@ def extract_partitioned(requests: DataFrame, fetch: Fetch, partitions: int = 50,
                         except Exception as exc:
                             err = f"{type(exc).__name__}: {exc}"
                             time.sleep(backoff_s * tries)
-                    out.append({**req, "page_no": page, "status": "ok" if err is None else "failed",
-                                "attempts": tries, "body": body, "error": err,
-                                "fetched_at": pd.Timestamp.now(tz="UTC")})
+                    row = {**req, "page_no": page, "status": "ok" if err is None else "failed",
+                           "attempts": tries, "body": body, "error": err, "fetched_at": pd.Timestamp.now(tz="UTC")}
+                    yield pd.DataFrame([row], columns=columns)
                     if err is not None or not nxt:
                         break
                     cursor, page = nxt, page + 1
-            yield pd.DataFrame(out, columns=[*pdf.columns, "page_no", "status", "attempts", "body", "error",
-                                             "fetched_at"])
 
     return requests.repartition(partitions).mapInPandas(run, schema)

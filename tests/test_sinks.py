@@ -7,16 +7,11 @@ import datetime
 from telemetry_spark.sinks import files, jdbc
 
 
-def test_jdbc_column_types_per_dialect(spark):
+def test_jdbc_column_types(spark):
     df = spark.createDataFrame([("a", 1, 1.5, True, datetime.datetime(2026, 1, 1))],
                                "controller string, metricid long, standarddeviation double, userange boolean, "
                                "starttimestamp timestamp")
-    assert jdbc.column_types(df, "postgresql", {"controller": 50}) == (
-        "controller VARCHAR(50), metricid BIGINT, standarddeviation DOUBLE PRECISION, userange BOOLEAN, "
-        "starttimestamp TIMESTAMP")
-    assert jdbc.column_types(df, "oracle") == (
-        "controller VARCHAR2(120), metricid NUMBER(22), standarddeviation NUMBER(22), userange NUMBER(1), "
-        "starttimestamp DATE")
+    assert jdbc.column_types(df, {"controller": 50}) == "`controller` VARCHAR(50)"
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -34,11 +29,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
 def test_append_evolving_adds_and_keeps_columns(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.createDataFrame([(1, "x", 10)], "a long, b string, c long").write.parquet(path)
-    batch = spark.createDataFrame([(2, 3.5, "new")], "a long, c double, d string")
-    out, conflicts = files.append_evolving(spark, batch, path)
-    assert out.columns == ["a", "b", "c", "d"]
-    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", 10, None), (2, None, 3, "new")], key=repr)
+    out, conflicts = files.append_evolving(spark, spark.createDataFrame([(2, 3, "new")], "a int, c long, d string"), path)
+    assert out.columns == ["a", "b", "c", "d"] and not conflicts
+    stored = sorted([(1, "x", 10, None), (2, None, 3, "new")], key=repr)
+    assert sorted(map(tuple, out.collect()), key=repr) == stored
+    out, conflicts = files.append_evolving(spark, spark.createDataFrame([(3, 3.5)], "a long, c double"), path)
     assert conflicts == ["c: table bigint, batch double"]
+    assert sorted(map(tuple, out.collect()), key=repr) == stored
 
 
 def test_read_metric_catalog_both_layouts(spark, tmp_path):
