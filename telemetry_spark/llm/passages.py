@@ -92,8 +92,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
         _unit_batches, "doc_id long, unit int, high long, low long")
     place = F.struct("doc_id", "unit")
     first = (hashed.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").drop("last"))
-    later = (hashed.join(first, ["high", "low"]).where(place != F.col("first"))
+             .where("first != last").select(F.struct("high", "low").alias("digest"), "first"))
+    # As the digest is one key here and two in the grouping, both sides are shuffled for the join, and
+    # adaptive execution can split a sentence that stands in very many documents.
+    later = (hashed.join(first, F.struct("high", "low") == F.col("digest")).where(place != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set(F.struct("unit", "low")).alias("repeated")))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
