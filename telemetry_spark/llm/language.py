@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_spark.operators.joins import checked_broadcast
+
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -151,7 +153,7 @@ def labelled_sample(docs: DataFrame, per_language: int, chars: int) -> DataFrame
     share = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
-    return (usable.join(share, "lang").where(drawn < F.col("share"))
+    return (usable.join(checked_broadcast(share), "lang").where(drawn < F.col("share"))
             .select(F.substring("text", place + 1, F.lit(chars)).alias("text"), "lang"))
 
 
