@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.operators import paths as PA
+from telemetry_spark.operators.flatten import drop_missing_metrics, flatten_metrics
 from telemetry_spark.plans.common import captures, table
+from telemetry_spark.plans.sql_fragments import METRIC_OCCURRENCES
 from telemetry_spark.sources import payloads as P
 
 # Path patterns of the standard health, transaction and CPU metrics.
@@ -54,6 +56,20 @@ def match_metric_paths(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).cast("int").alias("pattern_count")))
 
 
+def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths that only one side has: the application's metric tree, or the metrics exported so far."""
+    key = ["controller", "application", "metricpath"]
+    tree = leaf_paths(spark, data_dir).select("controller", "application", F.col("path").alias("metricpath")).distinct()
+    series = drop_missing_metrics(P.decode_metric_series(captures(spark, data_dir, "metric_payloads")))
+    series = series.where(F.col("metricpath").isNotNull() & (F.size("points") > 0))
+    unlisted = flatten_metrics(series.join(tree, key, "left_anti")).groupBy(*key).agg(
+        F.count_distinct("metricid", "starttimeinmillis").alias("points"), F.max("starttimeinmillis").alias("last_start"))
+    missing = tree.join(series.select(*key).distinct(), key, "left_anti").select(
+        *key, F.lit("never_exported").alias("status"), F.lit(0).cast("long").alias("points"),
+        F.lit(None).cast("long").alias("last_start"))
+    return missing.unionByName(unlisted.withColumn("status", F.lit("not_in_tree")))
+
+
 # DuckDB statements restating some of these jobs over the raw tables.
 LEAF_PATHS = """
 walk AS (
@@ -67,6 +83,16 @@ walk AS (
 leaves AS (SELECT node_id, controller, application, array_to_string(segs, '|') AS path,
                   CAST(len(segs) AS INTEGER) AS depth, ordinal, segs FROM walk WHERE node_type = 'leaf')"""
 
+METRIC_COVERAGE_SQL = f"""WITH {LEAF_PATHS}, {METRIC_OCCURRENCES},
+tree AS (SELECT DISTINCT controller, application, path AS metricpath FROM leaves),
+exported AS (SELECT controller, application, metricpath, count(DISTINCT (metricid, starttimeinmillis)) AS points,
+                    max(starttimeinmillis) AS last_start FROM m_flat WHERE metricpath IS NOT NULL GROUP BY ALL)
+SELECT controller, application, metricpath, 'never_exported' AS status, 0 AS points, NULL::BIGINT AS last_start
+FROM tree ANTI JOIN exported USING (controller, application, metricpath)
+UNION ALL
+SELECT controller, application, metricpath, 'not_in_tree', points, last_start
+FROM exported ANTI JOIN tree USING (controller, application, metricpath)"""
+
 WALK_METRIC_TREE_SQL = f"""WITH {LEAF_PATHS}
 SELECT node_id, controller, application, path, depth FROM leaves
 WHERE len(segs) >= 2 AND segs[1] = 'Transactions' AND segs[2] = 'web'"""

@@ -119,3 +119,14 @@ def test_windows_are_broadcast_to_busy_sources(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_column_names_are_unique_in_every_database(spark, sf_dir):
+    rows = searches.search_column_names(spark, sf_dir).collect()
+    assert {r.dialect for r in rows} == {"oracle", "mysql", "postgresql", "sqlserver"}
+    assert len({(r.dialect, r.search_name, r.column_name) for r in rows}) == len(rows)
+    for r in rows:
+        assert len(r.column_name) <= (128 if r.dialect == "sqlserver" else 30)
+        assert r.column_name.isidentifier() and r.column_name not in ("starttimestamp", "endtimestamp")
+    assert {r.column_name for r in rows if r.label == "startTimestamp"} <= {"starttimestamp_2"}
+    assert {r.position for r in rows} == set(range(max(r.position for r in rows) + 1))
