@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, by hashing sentences of lines."""
+"""Remove passages that repeat across documents, by winnowed fingerprints of word runs that are extended word by word."""
 
 from __future__ import annotations
 
@@ -7,48 +7,115 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STOP = ". "
+ALNUM = np.array([chr(c).isalnum() for c in range(0x110000)])
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
 
 
-def units(text: str) -> Iterator[tuple[int, str]]:
-    """(start, unit): the lines of a text, cut after each full stop, as passages are pasted into lines too."""
-    start = 0
-    for line in text.split("\n"):
-        for unit in line.split(STOP):
-            yield start, unit
-            start += len(unit) + len(STOP)
-        start += 1 - len(STOP)
+def mixed(codes: np.ndarray) -> np.ndarray:
+    for shift in (33, 29):
+        codes = (codes ^ (codes >> np.uint64(shift))) * np.uint64(0xFF51AFD7ED558CCD)
+    return codes ^ (codes >> np.uint64(32))
 
 
-def digest(unit: str) -> int:
-    """128 bits that ignore case, white space and the closing full stop; 0 for a blank unit."""
-    words = unit.lower().rstrip(". ").split()
-    return xxhash.xxh128_intdigest(" ".join(words).encode("utf-8", "replace")) if words else 0
+def powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
-def without_repeats(text: str, repeated: dict[int, int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its runs of repeated units of ``min_words`` or more, and their (start, end) in the original.
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values that begins at one of ``starts`` and ends at the next; zeros at its end do not count."""
+    sums = np.add.reduceat(values * powers(FACTOR, len(values)), starts)
+    return mixed(sums * powers(INVERSE, len(values))[starts])
 
-    ``repeated`` maps the number of a unit to the low half of its digest.
-    Blank units between repeated ones belong to the run.
+
+class Words:
+    """The words of a text, as runs of letters and digits without regard to case: their places and hashes."""
+
+    def __init__(self, text: str):
+        lower = text.lower()
+        if len(lower) != len(text):
+            lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+        chars = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
+        inside = ALNUM[chars]
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        self.text, self.starts, self.ends = text, edges[::2], edges[1::2]
+        self.hashes = run_hashes(chars * inside.astype(np.uint64), self.starts) if len(edges) else np.zeros(0, np.uint64)
+
+
+class Marks:
+    """Fingerprints of a text, so chosen that equal runs of ``min_words`` words have one in common.
+
+    Each covers ``span`` words, and the next one begins at most ``reach``
+    words later, so those inside of a run leave no gap.
+    """
+
+    def __init__(self, text: str, min_words: int):
+        self.words, self.span = Words(text), min_words // 2 + 1
+        self.reach = min_words - self.span + 1
+        hashes, count = self.words.hashes, len(self.words.hashes) - self.span + 1
+        self.at, self.codes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        if count >= self.reach:
+            codes = np.zeros(count, np.uint64)
+            for i in range(self.span):
+                codes = codes * np.uint64(FACTOR) + hashes[i:i + count]
+            codes = mixed(codes)
+            least = np.lib.stride_tricks.sliding_window_view(codes, self.reach).argmin(1)
+            self.at = np.unique(least + np.arange(len(least)))
+            self.codes = codes[self.at]
+        # No hash is 0, which stands for a place outside of the text.
+        self.padded = np.pad(hashes.astype(np.uint32) | np.uint32(1), self.reach)
+
+    def beside(self, at: np.ndarray) -> np.ndarray:
+        """For marks at some words: the hashes of ``reach`` words before them, nearest first, and of as many after them."""
+        steps = np.arange(self.reach)
+        middle = np.asarray(at)[:, None] + self.reach
+        return np.concatenate([self.padded[middle - 1 - steps], self.padded[middle + self.span + steps]], 1)
+
+    def record(self) -> np.dtype:
+        return np.dtype([("code", "<u8"), ("beside", "<u4", (2 * self.reach,))])
+
+    def records(self, codes: np.ndarray) -> np.ndarray:
+        """Each of ``codes`` with the words beside its first place."""
+        own, first = np.unique(self.codes, return_index=True)
+        first = first[np.isin(own, codes)]
+        found = np.zeros(len(first), self.record())
+        found["code"], found["beside"] = self.codes[first], self.beside(self.at[first])
+        return found
+
+    def repeated(self, earlier: np.ndarray) -> np.ndarray:
+        """Which words stand in a run that an earlier place has too: one of the ``earlier`` records or of this text."""
+        covered = np.zeros(len(self.words.hashes) + 1, np.int64)
+        own, first, number = np.unique(self.codes, return_index=True, return_inverse=True)
+        there = self.beside(self.at[first])
+        known = np.searchsorted(own, earlier["code"])
+        there[known] = earlier["beside"]
+        first[known] = -1
+        later = np.flatnonzero(first[number] != np.arange(len(number)))
+        same = self.beside(self.at[later]) == there[number[later]]
+        same &= there[number[later]] != 0
+        before = np.logical_and.accumulate(same[:, :self.reach], 1).sum(1)
+        after = np.logical_and.accumulate(same[:, self.reach:], 1).sum(1)
+        np.add.at(covered, self.at[later] - before, 1)
+        np.add.at(covered, self.at[later] + self.span + after, -1)
+        return covered.cumsum()[:-1] > 0
+
+
+def without_repeats(text: str, earlier: bytes, min_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """The text without its runs of ``min_words`` or more repeated words, and their (start, end) in the original.
+
+    A run takes the punctuation and blanks after it along, and the line break if it began the line.
     """
+    marks = Marks(text, min_words)
+    edges = np.flatnonzero(np.diff(marks.repeated(np.frombuffer(earlier, marks.record())), prepend=False, append=False))
     removed: list[tuple[int, int]] = []
-    begin = words = 0
-    for number, (start, unit) in enumerate(units(text)):
-        code = digest(unit) if number in repeated or words else None
-        if number in repeated and code & (2**64 - 1) == repeated[number] % 2**64:
-            begin = begin if words else start
-            words += len(unit.split())
-        elif words and code:
-            if words >= min_words:
-                removed.append((begin, start))
-            words = 0
-    if words >= min_words:
-        removed.append((begin, len(text)))
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        if end - first >= min_words:
+            removed.append(stretch(text, int(marks.words.starts[first]), int(marks.words.ends[end - 1])))
     parts, at = [], 0
     for begin, end in removed:
         parts.append(text[at:begin])
@@ -56,57 +123,79 @@ def without_repeats(text: str, repeated: dict[int, int], min_words: int) -> tupl
     return "".join(parts) + text[at:], removed
 
 
-def _unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            ids, numbers, high, low = [], [], [], []
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(at, 500).columns)):
-                for number, (_, unit) in enumerate(units(text)):
-                    if code := digest(unit):
-                        ids.append(doc_id)
-                        numbers.append(number)
-                        high.append(code >> 64)
-                        low.append(code & (2**64 - 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()),
-                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low))],
-                names=["doc_id", "unit", "high", "low"])
+def stretch(text: str, begin: int, end: int) -> tuple[int, int]:
+    """A run of words with what closes it."""
+    while end < len(text) and not text[end].isalnum() and not text[end].isspace():
+        end += 1
+    while end < len(text) and text[end].isspace() and text[end] != "\n":
+        end += 1
+    if text[end:end + 1] == "\n" and (begin == 0 or text[begin - 1] == "\n"):
+        end += 1
+    return begin, end
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """(doc_id, text, removed) for every row of ``docs``.
 
-    Lines are cut into sentences, and each sentence is hashed without regard
-    to case and white space.  Of equal ones the first by doc_id and place
-    stays; the others go where they stand in a run of repeated sentences of
-    ``min_words`` or more, so that short phrases which many texts share by
-    chance remain.  ``removed`` holds the (start, end) of what went, in code
-    points of the original text.
+    Of equal runs of ``min_words`` words or more, wherever in a sentence they
+    begin and end, the first by doc_id and place stays and the others go.
+    Case, white space and punctuation do not count.  ``removed`` holds the
+    (start, end) of what went, in code points of the original text.
+
+    A text is known by fingerprints of word runs.  Each that several documents
+    have is looked up in the first of them, and the words beside it there tell
+    how far the others repeat it.
 
     A null text stays null and an empty one empty, with nothing removed.  Rows
     without a doc_id have no rank: they stay as they are.  Rows repeated with
     their doc_id and text are one document and lose the same passages.
     Columns besides doc_id and text are ignored.
     """
-    hashed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(
-        _unit_batches, "doc_id long, unit int, high long, low long")
-    place = F.struct("doc_id", "unit")
-    first = (hashed.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select(F.struct("high", "low").alias("digest"), "first"))
-    # As the digest is one key here and two in the grouping, both sides are shuffled for the join, and
-    # adaptive execution can split a sentence that stands in very many documents.
-    later = (hashed.join(first, F.struct("high", "low") == F.col("digest")).where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("unit", "low")).alias("repeated")))
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                ids, texts = (column.to_pylist() for column in batch.slice(at, 500).columns)
+                codes = [np.unique(Marks(text, min_words).codes) for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.array(ids, np.int64), [len(c) for c in codes])),
+                     pa.array(np.concatenate(codes).view(np.int64))], names=["doc_id", "code"])
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                ids, found = [], []
+                for doc_id, text, codes in zip(*(column.to_pylist() for column in batch.slice(at, 500).columns)):
+                    if text and codes:
+                        found.append(Marks(text, min_words).records(np.array(codes, np.int64).view(np.uint64)))
+                        ids += [doc_id] * len(found[-1])
+                if found:
+                    rows = np.concatenate(found)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids, pa.int64()), pa.array(rows["code"].view(np.int64)),
+                         pa.array([r.tobytes() for r in rows], pa.binary())], names=["first", "code", "record"])
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def cleaned(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def cleaned(ids: pd.Series, texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, repeated):
+        for doc_id, text, own in zip(ids, texts, earlier):
             spans = []
-            if own is not None and text is not None:
-                text, spans = without_repeats(text, {u["unit"]: u["low"] for u in own}, min_words)
+            if text and not pd.isna(doc_id):
+                text, spans = without_repeats(text, b"".join(own if own is not None else ()), min_words)
             rows.append((text, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    return (docs.select("doc_id", "text").join(later, "doc_id", "left")
-            .select("doc_id", cleaned("text", "repeated").alias("c")).select("doc_id", "c.*"))
+    docs = docs.select("doc_id", "text")
+    marks = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(marked, "doc_id long, code long")
+    shared = (marks.groupBy("code").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+              .groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("code").alias("codes")))
+    # Both joins with the texts are left ones, so that they share one shuffle of them.
+    looked = docs.join(shared, "doc_id", "left").select("doc_id", "text", "codes").mapInArrow(
+        looked_up, "first long, code long, record binary")
+    # Rows repeated with their doc_id bring their records again.  As the code is a struct here, both sides are
+    # shuffled for the join, and adaptive execution can split a passage that stands in very many documents.
+    records = looked.groupBy("code").agg(F.min("first").alias("first"), F.min("record").alias("record")).select(
+        F.struct("code").alias("key"), "first", "record")
+    earlier = (marks.join(records, F.struct("code") == F.col("key")).where("doc_id != first")
+               .groupBy("doc_id").agg(F.collect_set("record").alias("earlier")))
+    return (docs.join(earlier, "doc_id", "left")
+            .select("doc_id", cleaned("doc_id", "text", "earlier").alias("c")).select("doc_id", "c.*"))

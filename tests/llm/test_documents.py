@@ -204,9 +204,20 @@ def test_repeated_passages_go_but_the_first(spark, empty):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
-def test_units_keep_their_offsets():
-    for text in ("a. b\n\nc.. d. \n", "", ". . ", "x\n", "one. two. three"):
-        assert all(text[start:start + len(unit)] == unit for start, unit in passages.units(text))
+def test_passages_pasted_into_sentences_go_whole(spark):
+    passage, short = prose(70), prose(12)
+    rows = [(1, f"{prose(9)} {passage} {short} {prose(6)}."), (2, f"{prose(7)} old {passage.title()}, new {prose(8)}."),
+            (3, f"{prose(9)} {short} {prose(9)}")]
+    got = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
+    assert got[2].text == rows[1][1].replace(f"{passage.title()}, ", "")
+
+
+def test_words_keep_their_offsets():
+    for text in ("a. b\n\nc.. d. \n", "", ". . ", "x\n", "one. two. three", "İx ß\U0001f600É"):
+        found = passages.Words(text)
+        assert [text[a:b] for a, b in zip(found.starts, found.ends)] == re.findall(r"\w+", text)
+        assert found.hashes.tolist() == passages.Words(text.swapcase() if text.isascii() else text).hashes.tolist()
 
 
 def test_globs_equal_a_regex(spark):
