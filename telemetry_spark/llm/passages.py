@@ -1,4 +1,8 @@
-"""Remove passages that repeat across documents, by winnowed fingerprints of word runs that are extended word by word."""
+"""Remove lines and passages that repeat across documents.
+
+Lines are hashed whole; passages are found by winnowed fingerprints of word
+runs, which are then extended word by word.
+"""
 
 from __future__ import annotations
 
@@ -45,16 +49,20 @@ class Words:
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         self.text, self.starts, self.ends = text, edges[::2], edges[1::2]
         self.hashes = run_hashes(chars * inside.astype(np.uint64), self.starts) if len(edges) else np.zeros(0, np.uint64)
+        # The numbers of the words at which lines begin, and their count.
+        breaks = np.searchsorted(self.starts, np.flatnonzero(chars == ord("\n")))
+        self.lines = np.unique(np.concatenate([[0], breaks, [len(self.starts)]]))
 
 
 class Marks:
-    """Fingerprints of a text, so chosen that equal runs of ``min_words`` words have one in common.
+    """Fingerprints of a text: of its lines, and of word runs so chosen that equal ones of ``min_words`` words have one in common.
 
-    Each covers ``span`` words, and the next one begins at most ``reach``
-    words later, so those inside of a run leave no gap.
+    Those of runs cover ``span`` words each, and the next one begins at most
+    ``reach`` words later, so those inside of a run leave no gap.  Lines of
+    fewer than ``min_line_words`` words have none.
     """
 
-    def __init__(self, text: str, min_words: int):
+    def __init__(self, text: str, min_words: int, min_line_words: int):
         self.words, self.span = Words(text), min_words // 2 + 1
         self.reach = min_words - self.span + 1
         hashes, count = self.words.hashes, len(self.words.hashes) - self.span + 1
@@ -69,6 +77,16 @@ class Marks:
             self.codes = codes[self.at]
         # No hash is 0, which stands for a place outside of the text.
         self.padded = np.pad(hashes.astype(np.uint32) | np.uint32(1), self.reach)
+        begins, ends = self.words.lines[:-1], self.words.lines[1:]
+        long = ends - begins >= min_line_words
+        self.begins, self.ends = begins[long], ends[long]
+        self.line_codes = self.line_checks = np.zeros(0, np.uint64)
+        if long.any():
+            self.line_codes = run_hashes(hashes, begins)[long]
+            self.line_checks = run_hashes(mixed(hashes + np.uint64(FACTOR)), begins)[long]
+
+    def all_codes(self) -> np.ndarray:
+        return np.unique(np.concatenate([self.codes, self.line_codes]))
 
     def beside(self, at: np.ndarray) -> np.ndarray:
         """For marks at some words: the hashes of ``reach`` words before them, nearest first, and of as many after them."""
@@ -80,18 +98,34 @@ class Marks:
         return np.dtype([("code", "<u8"), ("beside", "<u4", (2 * self.reach,))])
 
     def records(self, codes: np.ndarray) -> np.ndarray:
-        """Each of ``codes`` with the words beside its first place."""
+        """Each of ``codes`` with the words beside its first place, or for a line with a second hash."""
         own, first = np.unique(self.codes, return_index=True)
         first = first[np.isin(own, codes)]
         found = np.zeros(len(first), self.record())
         found["code"], found["beside"] = self.codes[first], self.beside(self.at[first])
-        return found
+        own, first = np.unique(self.line_codes, return_index=True)
+        first = first[np.isin(own, codes)]
+        lines = np.zeros(len(first), self.record())
+        lines["code"], lines["beside"][:, :2] = self.line_codes[first], self.line_checks[first, None].view(np.uint32)
+        return np.concatenate([found, lines])
+
+    def repeated_lines(self, earlier: np.ndarray) -> np.ndarray:
+        """Which words stand in a line that an earlier place has too: one of the ``earlier`` records or of this text."""
+        checks = np.ascontiguousarray(earlier["beside"][:, :2]).view(np.uint64)[:, 0]
+        seen = set(zip(earlier["code"].tolist(), checks.tolist()))
+        covered = np.zeros(len(self.words.hashes), bool)
+        for begin, end, line in zip(self.begins, self.ends, zip(self.line_codes.tolist(), self.line_checks.tolist())):
+            if line in seen:
+                covered[begin:end] = True
+            seen.add(line)
+        return covered
 
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
         """Which words stand in a run that an earlier place has too: one of the ``earlier`` records or of this text."""
         covered = np.zeros(len(self.words.hashes) + 1, np.int64)
         own, first, number = np.unique(self.codes, return_index=True, return_inverse=True)
         there = self.beside(self.at[first])
+        earlier = earlier[np.isin(earlier["code"], own)]
         known = np.searchsorted(own, earlier["code"])
         there[known] = earlier["beside"]
         first[known] = -1
@@ -105,17 +139,20 @@ class Marks:
         return covered.cumsum()[:-1] > 0
 
 
-def without_repeats(text: str, earlier: bytes, min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its runs of ``min_words`` or more repeated words, and their (start, end) in the original.
+def runs(covered: np.ndarray) -> np.ndarray:
+    """(first, end) of each stretch of true values."""
+    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
 
-    A run takes the punctuation and blanks after it along, and the line break if it began the line.
-    """
-    marks = Marks(text, min_words)
-    edges = np.flatnonzero(np.diff(marks.repeated(np.frombuffer(earlier, marks.record())), prepend=False, append=False))
-    removed: list[tuple[int, int]] = []
-    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+
+def without_repeats(text: str, earlier: bytes, min_words: int, min_line_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """The text without its repeated lines and its runs of ``min_words`` or more repeated words, and their (start, end) in the original."""
+    marks = Marks(text, min_words, min_line_words)
+    records = np.frombuffer(earlier, marks.record())
+    covered = marks.repeated_lines(records)
+    for first, end in runs(marks.repeated(records)):
         if end - first >= min_words:
-            removed.append(stretch(text, int(marks.words.starts[first]), int(marks.words.ends[end - 1])))
+            covered[first:end] = True
+    removed = [stretch(marks.words, first, end) for first, end in runs(covered).tolist()]
     parts, at = [], 0
     for begin, end in removed:
         parts.append(text[at:begin])
@@ -123,26 +160,31 @@ def without_repeats(text: str, earlier: bytes, min_words: int) -> tuple[str, lis
     return "".join(parts) + text[at:], removed
 
 
-def stretch(text: str, begin: int, end: int) -> tuple[int, int]:
-    """A run of words with what closes it."""
-    while end < len(text) and not text[end].isalnum() and not text[end].isspace():
-        end += 1
-    while end < len(text) and text[end].isspace() and text[end] != "\n":
+def stretch(words: Words, first: int, last: int) -> tuple[int, int]:
+    """The (start, end) of some words: whole lines with their line break, or else with the punctuation and blanks after them."""
+    text, begin, end = words.text, int(words.starts[first]), int(words.ends[last - 1])
+    following = int(words.starts[last]) if last < len(words.starts) else len(text)
+    opening = text.rfind("\n", int(words.ends[first - 1]) if first else 0, begin) + 1
+    closing = text.find("\n", end, following) + 1 or (len(text) if following == len(text) else 0)
+    if closing and (opening or not first):
+        return opening, closing
+    while end < following and not text[end].isspace():
         end += 1
-    if text[end:end + 1] == "\n" and (begin == 0 or text[begin - 1] == "\n"):
+    while end < following and text[end].isspace() and text[end] != "\n":
         end += 1
     return begin, end
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 20, min_line_words: int = 5) -> DataFrame:
     """(doc_id, text, removed) for every row of ``docs``.
 
-    Of equal runs of ``min_words`` words or more, wherever in a sentence they
-    begin and end, the first by doc_id and place stays and the others go.
+    Of equal lines of ``min_line_words`` words or more, and of equal runs of
+    ``min_words`` words or more wherever in a sentence they begin and end, the
+    first by doc_id and place stays and the others go.
     Case, white space and punctuation do not count.  ``removed`` holds the
     (start, end) of what went, in code points of the original text.
 
-    A text is known by fingerprints of word runs.  Each that several documents
+    A text is known by fingerprints of its lines and word runs.  Each that several documents
     have is looked up in the first of them, and the words beside it there tell
     how far the others repeat it.
 
@@ -155,7 +197,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 ids, texts = (column.to_pylist() for column in batch.slice(at, 500).columns)
-                codes = [np.unique(Marks(text, min_words).codes) for text in texts]
+                codes = [Marks(text, min_words, min_line_words).all_codes() for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(np.array(ids, np.int64), [len(c) for c in codes])),
                      pa.array(np.concatenate(codes).view(np.int64))], names=["doc_id", "code"])
@@ -166,7 +208,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
                 ids, found = [], []
                 for doc_id, text, codes in zip(*(column.to_pylist() for column in batch.slice(at, 500).columns)):
                     if text and codes:
-                        found.append(Marks(text, min_words).records(np.array(codes, np.int64).view(np.uint64)))
+                        marks = Marks(text, min_words, min_line_words)
+                        found.append(marks.records(np.array(codes, np.int64).view(np.uint64)))
                         ids += [doc_id] * len(found[-1])
                 if found:
                     rows = np.concatenate(found)
@@ -180,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
         for doc_id, text, own in zip(ids, texts, earlier):
             spans = []
             if text and not pd.isna(doc_id):
-                text, spans = without_repeats(text, b"".join(own if own is not None else ()), min_words)
+                text, spans = without_repeats(text, b"".join(own if own is not None else ()), min_words, min_line_words)
             rows.append((text, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "removed"])
 

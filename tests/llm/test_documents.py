@@ -213,6 +213,16 @@ def test_passages_pasted_into_sentences_go_whole(spark):
     assert got[2].text == rows[1][1].replace(f"{passage.title()}, ", "")
 
 
+def test_repeated_lines_go_but_the_first(spark):
+    line = prose(9)
+    rows = [(1, f"{prose(8)}\n{line}\n{prose(7)}\n* {line}."), (2, f"{prose(8)}\n- {line.upper()}!\n\nTwo words\n{prose(6)}"),
+            (3, f"Two words\n{prose(6)} {line}"), (4, line)]
+    got = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[1].text == rows[0][1].removesuffix(f"* {line}.")
+    assert got[2].text == rows[1][1].replace(f"- {line.upper()}!\n", "")
+    assert (got[3].text, got[4].text) == (rows[2][1], "")
+
+
 def test_words_keep_their_offsets():
     for text in ("a. b\n\nc.. d. \n", "", ". . ", "x\n", "one. two. three", "İx ß\U0001f600É"):
         found = passages.Words(text)
