@@ -201,6 +201,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, learn_from: DataFrame, min_score: float = 0.35) -> DataFrame:
-    """Rows of ``docs`` whose language is recognised with at least ``min_score``; columns stay as they are."""
-    found = language_column(F.col("text"), train_on_documents(learn_from.where(learnable(F.col("doc_id")))))
+    """Rows of ``docs`` whose language is recognised with at least ``min_score``; columns stay as they are.
+
+    Without labelled documents to learn from, all rows whose text has a letter stay.
+    """
+    network = train_on_documents(learn_from.where(learnable(F.col("doc_id"))))
+    if not network.languages:
+        return docs.where("text RLIKE '\\\\p{L}'")
+    found = language_column(F.col("text"), network)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))

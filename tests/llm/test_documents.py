@@ -183,6 +183,13 @@ def test_languages_are_learned_from_the_other_folds(spark, sf_dir, docs, empty):
     assert language.keep_identified(docs, docs).columns == docs.columns
 
 
+def test_texts_stay_if_no_language_can_be_learned(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, unlabelled)
+    assert kept.columns == docs.columns
+    assert kept.count() == sum(any(map(str.isalpha, r.text or "")) for r in docs.collect())
+
+
 def test_repeated_passages_go_but_the_first(spark, empty):
     passage = ". ".join(prose(15).capitalize() for _ in range(4)) + "."
     rows = [(3, f"{prose(8)}. {passage} {prose(9)}"), (1, f"{prose(5)}.\n{passage}\n{prose(7)}"), (2, passage.upper()),
