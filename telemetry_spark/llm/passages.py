@@ -7,6 +7,7 @@ runs, which are then extended word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,14 +28,39 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 def powers(base: int, count: int) -> np.ndarray:
     steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
+    steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+# Those for texts of usual length are kept; very long ones would hold too much memory.
+kept_powers = lru_cache(64)(powers)
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of values that begins at one of ``starts`` and ends at the next; zeros at its end do not count."""
-    sums = np.add.reduceat(values * powers(FACTOR, len(values)), starts)
-    return mixed(sums * powers(INVERSE, len(values))[starts])
+    size = 1 << len(values).bit_length()
+    steps = kept_powers if size <= 1 << 18 else powers
+    sums = np.add.reduceat(values * steps(FACTOR, size)[:len(values)], starts)
+    return mixed(sums * steps(INVERSE, size)[starts])
+
+
+def runs(covered: np.ndarray) -> np.ndarray:
+    """(first, end) of each stretch of true values."""
+    framed = np.zeros(len(covered) + 2, bool)
+    framed[1:-1] = covered
+    return np.flatnonzero(framed[1:] != framed[:-1]).reshape(-1, 2)
+
+
+def least_of_some_window(codes: np.ndarray, width: int) -> np.ndarray:
+    """Places of the codes that are the least in one of the windows of ``width`` codes around them."""
+    count = len(codes) - width + 1
+    least = codes[:count].copy()
+    for i in range(1, width):
+        np.minimum(least, codes[i:i + count], out=least)
+    chosen = np.zeros(len(codes), bool)
+    for i in range(width):
+        chosen[i:i + count] |= codes[i:i + count] == least
+    return np.flatnonzero(chosen)
 
 
 class Words:
@@ -46,8 +72,8 @@ class Words:
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         chars = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
         inside = ALNUM[chars]
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        self.text, self.starts, self.ends = text, edges[::2], edges[1::2]
+        edges = runs(inside)
+        self.text, self.starts, self.ends = text, edges[:, 0], edges[:, 1]
         self.hashes = run_hashes(chars * inside.astype(np.uint64), self.starts) if len(edges) else np.zeros(0, np.uint64)
         # The numbers of the words at which lines begin, and their count.
         breaks = np.searchsorted(self.starts, np.flatnonzero(chars == ord("\n")))
@@ -72,11 +98,11 @@ class Marks:
             for i in range(self.span):
                 codes = codes * np.uint64(FACTOR) + hashes[i:i + count]
             codes = mixed(codes)
-            least = np.lib.stride_tricks.sliding_window_view(codes, self.reach).argmin(1)
-            self.at = np.unique(least + np.arange(len(least)))
+            self.at = least_of_some_window(codes, self.reach)
             self.codes = codes[self.at]
         # No hash is 0, which stands for a place outside of the text.
-        self.padded = np.pad(hashes.astype(np.uint32) | np.uint32(1), self.reach)
+        self.padded = np.zeros(len(hashes) + 2 * self.reach, np.uint32)
+        self.padded[self.reach:self.reach + len(hashes)] = hashes.astype(np.uint32) | np.uint32(1)
         begins, ends = self.words.lines[:-1], self.words.lines[1:]
         long = ends - begins >= min_line_words
         self.begins, self.ends = begins[long], ends[long]
@@ -123,9 +149,11 @@ class Marks:
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
         """Which words stand in a run that an earlier place has too: one of the ``earlier`` records or of this text."""
         covered = np.zeros(len(self.words.hashes) + 1, np.int64)
+        if not len(earlier) and len(set(self.codes.tolist())) == len(self.codes):
+            return covered[:-1] > 0
         own, first, number = np.unique(self.codes, return_index=True, return_inverse=True)
-        there = self.beside(self.at[first])
         earlier = earlier[np.isin(earlier["code"], own)]
+        there = self.beside(self.at[first])
         known = np.searchsorted(own, earlier["code"])
         there[known] = earlier["beside"]
         first[known] = -1
@@ -139,11 +167,6 @@ class Marks:
         return covered.cumsum()[:-1] > 0
 
 
-def runs(covered: np.ndarray) -> np.ndarray:
-    """(first, end) of each stretch of true values."""
-    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
-
-
 def without_repeats(text: str, earlier: bytes, min_words: int, min_line_words: int) -> tuple[str, list[tuple[int, int]]]:
     """The text without its repeated lines and its runs of ``min_words`` or more repeated words, and their (start, end) in the original."""
     marks = Marks(text, min_words, min_line_words)
