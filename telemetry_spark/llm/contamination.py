@@ -10,7 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.  Each letter counts as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LETTER = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(r"\w+")
+WORD_OR_LETTER = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 SHINGLE = 5
 # MinHash functions.  A window that holds four fifths of an item has a likeness of at least 0.19
 # to it, so all functions miss it with a probability below 2 in a million.
@@ -24,7 +28,8 @@ FACTORS = _draw.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return (WORD_OR_LETTER if LETTER.search(text) else WORD).findall(text)
 
 
 def shingle_hashes(words: Sequence[str]) -> np.ndarray:
@@ -51,11 +56,16 @@ class ItemIndex:
     every s, so each stretch of s lies whole in a window and no window is many
     times the item's size.  The likeness that a containment of ``threshold``
     implies is then high enough for single minima to serve as look-up keys.
+    Items too short for a shingle are looked up whole, by their number of words.
     """
 
     def __init__(self, items: Sequence[tuple[object, str]], threshold: float):
         self.threshold = threshold
         self.items = [(item_id, shingles(words_of(text))) for item_id, text in items]
+        self.short: dict[int, dict[tuple[str, ...], list[object]]] = {}
+        for item_id, text in items:
+            if 0 < len(own := tuple(words_of(text))) < SHINGLE:
+                self.short.setdefault(len(own), {}).setdefault(own, []).append(item_id)
         by_size: dict[int, list[int]] = {}
         for n, (_, own) in enumerate(self.items):
             if own:
@@ -109,6 +119,8 @@ class ItemIndex:
             while at < len(texts) and (at == first or chars < SLICE):
                 words += words_of(texts[at])
                 starts.append(len(words))
+                if self.short:
+                    results[at] += self._short_items(words[starts[-2]:])
                 chars += len(texts[at] or "")
                 at += 1
             hashes = shingle_hashes(words)
@@ -116,6 +128,13 @@ class ItemIndex:
                 self._verify(words, np.array(starts), self.candidates(hashes), results, first)
         return results
 
+    def _short_items(self, words: list[str]) -> list[tuple[object, float]]:
+        found = []
+        for length, items in self.short.items():
+            for own in items.keys() & set(zip(*(words[i:] for i in range(length)))):
+                found += [(item_id, 1.0) for item_id in items[own]]
+        return found
+
     def _verify(self, words, starts, candidates, results, first) -> None:
         pairs: dict[int, set[int]] = {}
         for item, low, high in candidates:
@@ -155,10 +174,11 @@ def contained_column(text: Column, index: ItemIndex, item_type: str = "long") ->
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, item_id, containment): items of which a document has ``threshold`` or more of the five-word shingles.
 
-    Words are runs of letters and digits without regard to case.  Documents
+    Words are runs of letters and digits without regard to case, or single
+    letters in scripts without blanks.  An item of fewer than five words must
+    occur whole.  Documents
     are searched whole and in place, so a long one costs no more than its
-    length.  Null texts, texts or items of fewer than five words and items
-    without text match nothing; repeated rows of documents are reported each,
+    length.  Null texts and items without words match nothing; repeated rows of documents are reported each,
     repeated items once.  Without items there are no rows.
     """
     item_type = items.schema["item_id"].dataType.simpleString()

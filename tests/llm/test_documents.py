@@ -155,6 +155,13 @@ def test_contained_items_equal_brute_force(spark, docs, empty):
     assert contamination.contaminated(empty, table).count() == contamination.contaminated(docs, table.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Blue whale?"), (2, "鲸鱼是最大的动物"), (3, "whale blue"), (4, "?!")], "item_id long, text string")
+    table = spark.createDataFrame([(1, "the blue whale sings"), (2, "我们知道鲸鱼是最大的动物因为它很重"), (3, "blue"), (4, "whale"), (5, None)],
+                                  "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.contaminated(table, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_shards_move_only_into_a_new_one(spark, docs, empty):
     rows = sharding.shard_documents(docs, [1.0] * 8).collect()
     assert len(rows) == docs.count()
