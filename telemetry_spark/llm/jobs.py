@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_spark.llm.contamination import contaminated
 from telemetry_spark.llm.language import identify_languages
+from telemetry_spark.llm.licenses import license_report
 from telemetry_spark.llm.packing import packing_report
 from telemetry_spark.llm.passages import drop_repeated_passages
 from telemetry_spark.llm.phrases import phrase_fingerprints
+from telemetry_spark.llm.resampling import resample
 from telemetry_spark.llm.secrets import scan_documents
 from telemetry_spark.llm.sharding import shard_documents
 from telemetry_spark.llm.simhash import near_duplicates
 from telemetry_spark.llm.urls import UrlRule, judge_urls
+from telemetry_spark.llm.vectors import compression_report
 from telemetry_spark.sources.tables import read_table
 
 SHARDS = 8
@@ -68,3 +71,18 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens as sequences of power-of-two length."""
     return packing_report(read_table(spark, sf_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where."""
+    return license_report(read_table(spark, sf_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error."""
+    return compression_report(read_table(spark, sf_dir, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    return resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
