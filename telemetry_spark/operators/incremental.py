@@ -98,6 +98,16 @@ def slice_by_windows(rows: DataFrame, windows: DataFrame, time_col: str,
     return joined.where((F.col(time_col) >= F.col("window_start")) & (F.col(time_col) < F.col("window_end")))
 
 
+def matching_checkpoints(checkpoints: DataFrame, controller: str | None = None, application: str | None = None,
+                         datatype: str | None = None) -> DataFrame:
+    """Checkpoints whose keys equal those given, ignoring case; a key that is left out matches all."""
+    wanted = {"controller": controller, "application": application, "datatype": datatype}
+    for key, value in wanted.items():
+        if value is not None:
+            checkpoints = checkpoints.where(F.lower(key) == value.lower())
+    return checkpoints
+
+
 def advance_checkpoints(checkpoints: DataFrame, done: DataFrame) -> DataFrame:
     """Upsert the control table with completed windows.
 

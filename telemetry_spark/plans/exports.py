@@ -1,24 +1,21 @@
 """Incremental export jobs.
 
-One pass plans each source's window from the control table, decodes the
-captured fetches, applies the source's export rule, flattens, keeps the
+One pass stores each source's next window beside the control table, decodes
+the captured fetches, applies the source's export rule, flattens, keeps the
 latest version of every row inside the window, writes the rows to their
 target tables and only then publishes the advanced control table.
 
-Target tables are partitioned by ``target_table``, source (controller,
-application) and the load window's start, and every window is written with
-dynamic partition overwrite: a rerun after a failure rewrites the same
-partitions, so it adds no duplicate rows, and no partition is ever shared
-by two sources or two windows.
+A load that stopped is finished by the next run, whenever that is: it takes
+the stored windows as they are and replaces their partitions, so nothing is
+loaded twice or left out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from telemetry_spark import schemas
 from telemetry_spark.functions.json import body_status
@@ -37,12 +34,13 @@ from telemetry_spark.plans.decode import BASELINE_SLICES
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, EVENT_RULES_FILTER, METRIC_OCCURRENCES, METRIC_RULES
 from telemetry_spark.session import new_work_dir
 from telemetry_spark.sinks import control, files
+from telemetry_spark.sinks.tables import TableStore, declared
 from telemetry_spark.sources import payloads as P
 
 
-# Load targets are partitioned by table, source and load window, so a partition is only ever
-# rewritten by a reload of the same source and window.
-LOAD_PARTITIONS = ["target_table", "controller", "application", "window_start"]
+# Loads are stored by source and load window, so a partition is only ever replaced by a reload of
+# the same source and window.  Rows added beside a load have no window.
+LOAD_PARTITIONS = ["controller", "application", "window_start"]
 
 
 @dataclass
@@ -56,13 +54,39 @@ class ExportTarget:
         base = new_work_dir(spark, job)
         return cls(f"{base}/tables", f"{base}/control")
 
+    def tables(self, spark: SparkSession, kind: str) -> TableStore:
+        """The tables of one kind: metric, baseline or event."""
+        return TableStore(spark, f"{self.data_root}/{kind}")
 
-def held_windows(payloads: DataFrame, windows: DataFrame) -> DataFrame:
-    """Planned windows that are not wholly captured: (controller, application, window_start).
 
-    That is a window which no capture overlaps, or one which a null or invalid
-    capture overlaps, unless a good capture of the same request covers the
-    failed one, as after a later fetch.
+def stored_windows(spark: SparkSession, target: ExportTarget, sources: DataFrame, checkpoints: DataFrame, now_ms: int,
+                   finished: bool = False) -> DataFrame:
+    """The next load window of every source, stored before anything is loaded.
+
+    A stored window that its source's checkpoint has not reached was never
+    finished, so it is returned as it was, whenever the load runs again.  With
+    ``finished`` the last window is returned even if it was, for what is
+    loaded beside the rows that the checkpoint counts.
+    """
+    stored = INC.with_checkpoint(control.read_plan(spark, target.control_root), checkpoints)
+    if not finished:
+        stored = stored.where("checkpoint IS NULL OR checkpoint < window_end")
+    stored = stored.select(*INC.KEY, F.struct("window_start", "window_end", "replay").alias("_stored"))
+    windows = (INC.plan_windows(sources, checkpoints, now_ms).join(checked_broadcast(stored), list(INC.KEY), "left")
+               .select(*INC.KEY, F.coalesce("_stored.window_start", "window_start").alias("window_start"),
+                       F.coalesce("_stored.window_end", "window_end").alias("window_end"),
+                       F.coalesce("_stored.replay", F.lit(False)).alias("replay"),
+                       (F.col("_stored").isNotNull() | F.col("planned")).alias("planned"))).checkpoint()
+    control.write_plan(spark, target.control_root, windows.where("planned"))
+    return windows
+
+
+def failed_windows(payloads: DataFrame, windows: DataFrame) -> DataFrame:
+    """Planned windows with a failed capture: (controller, application, window_start).
+
+    A null or invalid capture that overlaps the window has failed, unless a
+    good capture of the same request covers it, as after a later fetch.  A
+    window without any capture has not failed; what is captured for it later is late data.
     """
     source = ["controller", "application"]
     request = [*source, *(c for c in ("metric_pattern", "baseline_id") if c in payloads.columns)]
@@ -73,9 +97,7 @@ def held_windows(payloads: DataFrame, windows: DataFrame) -> DataFrame:
     good = within.where("NOT _bad").select(*request, "window_start", F.col("_fs").alias("_gs"), F.col("_fe").alias("_ge"))
     bad = within.where("_bad").join(good, [*request, "window_start"], "left").groupBy(*request, "window_start", "_fs", "_fe").agg(
         F.coalesce(F.bool_or((F.col("_gs") <= F.col("_fs")) & (F.col("_ge") >= F.col("_fe"))), F.lit(False)).alias("_again"))
-    missing = windows.where("planned").join(within.select(*source, "window_start").distinct(), [*source, "window_start"], "left_anti")
-    return missing.select(*source, "window_start").unionByName(
-        bad.where("NOT _again").select(*source, "window_start")).distinct()
+    return bad.where("NOT _again").select(*source, "window_start").distinct()
 
 
 def publish(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, windows: DataFrame,
@@ -109,9 +131,9 @@ def observed(df: DataFrame, widths: dict[str, int], required: tuple[str, ...],
     return watched, obs
 
 
-def record_audit(spark: SparkSession, target: "ExportTarget", kind: str, obs: Observation) -> None:
+def record_audit(spark: SparkSession, target: "ExportTarget", kind: str, obs: Observation, partitions: int) -> None:
     """Append the metrics of one load to the audit table beside the control table."""
-    m = obs.get
+    m = obs.get if partitions else {}  # Spark may drop the observation from a plan that turns out empty
     row = [(kind, int(m.get("rows", 0)), int(m.get("null_required", 0)), int(m.get("over_width", 0)))]
     (spark.createDataFrame(row, "kind string, rows bigint, null_required bigint, over_width bigint")
      .withColumn("recorded_at", F.current_timestamp())
@@ -133,28 +155,42 @@ def governed_metric_points(series: DataFrame, rules: DataFrame, sources: DataFra
     return flatten_metrics(kept, extra=("request_id", "fetched_at", "target_table"))
 
 
-def _read_back(spark: SparkSession, root: str, written: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Read a load target back with the schema it was written with (no partition type guessing)."""
-    return files.read_partitioned(spark, root, written.schema).select(*columns)
+def selected_metrics(payloads: DataFrame, rules: DataFrame, windows: DataFrame) -> DataFrame:
+    """Points inside their source's windows as its rule selects them, latest fetch winning."""
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
+    rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY, tiebreak=("series_no", "point_no"))
+    return rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
+
+
+def write_metrics(spark: SparkSession, target: ExportTarget, rows: DataFrame, windows: DataFrame) -> None:
+    """Write the points of ``windows``; a replayed source first loses what it has from its window's start on."""
+    watched, obs = observed(rows, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS, "metric_load")
+    replaced = None
+    for w in windows.where("planned AND replay").collect():  # sources that someone rewound
+        own = ((F.col("controller") == w["controller"]) & (F.col("application") == w["application"])
+               & (F.col("starttimeinmillis") >= w["window_start"]))
+        replaced = own if replaced is None else replaced | own
+    written = target.tables(spark, "metric").put(watched, LOAD_PARTITIONS, declared(rows, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS),
+                                                 instead_of=replaced)
+    record_audit(spark, target, "metric", obs, written)
+
 
+def exported(spark: SparkSession, target: ExportTarget, kind: str, columns: tuple[str, ...]) -> DataFrame:
+    """What the target's tables of one kind hold."""
+    return target.tables(spark, kind).read().select(*columns)
 
-def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
-                  target: ExportTarget | None = None) -> DataFrame:
-    """One incremental metric load; returns the rows it wrote."""
+
+def metric_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS, target: ExportTarget | None = None,
+                  only: Column | None = None) -> DataFrame:
+    """One incremental metric load (of the sources that match ``only``); returns what the target then holds."""
     target = target or ExportTarget.fresh(spark, "metric_export")
-    payloads = captures(spark, data_dir, "metric_payloads")
+    payloads = captures(spark, data_dir, "metric_payloads").where(F.lit(True) if only is None else only)
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     rules = table(spark, data_dir, "app_rules")
-    windows = INC.plan_windows(governed_sources(payloads, rules, schemas.METRIC_DATA), checkpoints, now_ms)
-    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
-    rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY,
-                         tiebreak=("series_no", "point_no"))
-    out = rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
-    watched, obs = observed(out, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS, "metric_load")
-    files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
-    record_audit(spark, target, "metric", obs)
-    publish(spark, target, checkpoints, windows, held_windows(payloads, windows))
-    return _read_back(spark, target.data_root, out, ("target_table", *schemas.METRIC_COLUMNS))
+    windows = stored_windows(spark, target, governed_sources(payloads, rules, schemas.METRIC_DATA), checkpoints, now_ms)
+    write_metrics(spark, target, selected_metrics(payloads, rules, windows), windows)
+    publish(spark, target, checkpoints, windows, failed_windows(payloads, windows))
+    return exported(spark, target, "metric", ("target_table", *schemas.METRIC_COLUMNS))
 
 
 def selected_definitions(defs: DataFrame, sources_with_rules: DataFrame) -> DataFrame:
@@ -172,13 +208,14 @@ def selected_definitions(defs: DataFrame, sources_with_rules: DataFrame) -> Data
 
 def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
                     target: ExportTarget | None = None) -> DataFrame:
-    """Incremental baseline load in each source's metric window; returns the rows it wrote."""
+    """Incremental baseline load in each source's last metric window, whether or not its metrics are loaded yet."""
     target = target or ExportTarget.fresh(spark, "baseline_export")
     payloads = captures(spark, data_dir, "baseline_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     sources = payloads.select("controller", "application").distinct()
     ruled = SE.assign_rules(sources, table(spark, data_dir, "app_rules"))
-    windows = INC.plan_windows(sources.withColumn("datatype", F.lit(schemas.METRIC_DATA)), checkpoints, now_ms)
+    windows = stored_windows(spark, target, ruled.select("controller", "application", F.lit(schemas.METRIC_DATA).alias("datatype")),
+                             checkpoints, now_ms, finished=True)
     defs = selected_definitions(table(spark, data_dir, "baseline_defs"), ruled)
     fetched = payloads.join(checked_broadcast(defs), on=["controller", "application", "baseline_id"], how="inner")
     series = purge_empty_baselines(P.decode_baseline_series(fetched))
@@ -187,8 +224,8 @@ def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     rows = latest_by_key(INC.slice_by_windows(flat, windows, "starttimeinmillis"), key,
                          tiebreak=("series_no", "slice_no"))
     out = rows.select("target_table", "window_start", *schemas.BASELINE_COLUMNS)
-    files.write_partitions(out, target.data_root, LOAD_PARTITIONS)
-    return _read_back(spark, target.data_root, out, ("target_table", *schemas.BASELINE_COLUMNS))
+    target.tables(spark, "baseline").put(out, LOAD_PARTITIONS, declared(out, schemas.METRIC_WIDTHS, schemas.BASELINE_COLUMNS))
+    return exported(spark, target, "baseline", ("target_table", *schemas.BASELINE_COLUMNS))
 
 
 def governed_events(events: DataFrame, rules: DataFrame, catalog: DataFrame,
@@ -200,12 +237,12 @@ def governed_events(events: DataFrame, rules: DataFrame, catalog: DataFrame,
 
 def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
                  target: ExportTarget | None = None) -> DataFrame:
-    """One incremental event load; returns the rows it wrote."""
+    """One incremental event load; returns what the target then holds."""
     target = target or ExportTarget.fresh(spark, "event_export")
     payloads = captures(spark, data_dir, "event_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     rules = table(spark, data_dir, "app_rules")
-    windows = INC.plan_windows(governed_sources(payloads, rules, schemas.EVENT_DATA), checkpoints, now_ms)
+    windows = stored_windows(spark, target, governed_sources(payloads, rules, schemas.EVENT_DATA), checkpoints, now_ms)
     ev = governed_events(P.decode_events(payloads), rules, table(spark, data_dir, "event_catalog"), payloads)
     sliced = INC.slice_by_windows(ev, windows, "eventtime")
     rows = latest_by_key(sliced.select("controller", "application", "id", "request_id", "fetched_at", "event_no",
@@ -215,99 +252,132 @@ def event_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     out = flatten_events(rows, extra=("target_table", "window_start"))
     required = tuple(c for c in schemas.EVENT_COLUMNS if c not in schemas.EVENT_NULLABLE)
     watched, obs = observed(out, schemas.EVENT_WIDTHS, required, "event_load")
-    files.write_partitions(watched, target.data_root, LOAD_PARTITIONS)
-    record_audit(spark, target, "event", obs)
-    publish(spark, target, checkpoints, windows, held_windows(payloads, windows))
-    return _read_back(spark, target.data_root, out, ("target_table", *schemas.EVENT_COLUMNS))
+    written = target.tables(spark, "event").put(watched, LOAD_PARTITIONS, declared(out, schemas.EVENT_WIDTHS, required))
+    record_audit(spark, target, "event", obs, written)
+    publish(spark, target, checkpoints, windows, failed_windows(payloads, windows))
+    return exported(spark, target, "event", ("target_table", *schemas.EVENT_COLUMNS))
 
 
 def metric_backfill_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
                            target: ExportTarget | None = None) -> DataFrame:
     """Catch a lagging metric load up in one run, window by window, checkpointing after each.
 
-    The selected, de-duplicated rows of all catch-up windows are computed
-    once and saved with a reliable checkpoint; each window index is then
-    written and its sources' checkpoints advanced before the next one, so a
-    stop resumes at the next window.  A source's checkpoint stays before its
-    first window that is not wholly captured.  Returns what the target holds
-    for the loaded windows; with nothing left to load, no rows.
+    The selected rows of all catch-up windows are computed once and saved.
+    Each window is then stored in the plan, written and checkpointed before the
+    next one, so a stop resumes at the next window.  A source's checkpoint
+    stays before its first window with a failed capture.  Returns what the
+    target holds.
     """
     target = target or ExportTarget.fresh(spark, "metric_backfill_export")
     payloads = captures(spark, data_dir, "metric_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     rules = table(spark, data_dir, "app_rules")
-    sources = governed_sources(payloads, rules, schemas.METRIC_DATA)
-    windows = INC.backfill_windows(sources, checkpoints, now_ms).withColumn("planned", F.lit(True)).checkpoint()
-    first_held = held_windows(payloads, windows).groupBy("controller", "application").agg(
-        F.min("window_start").alias("_held"))
-    loaded = windows.join(first_held, ["controller", "application"], "left").where(
-        "_held IS NULL OR window_start < _held").drop("_held").checkpoint()
-    spans = windows.groupBy("controller", "application").agg(
-        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
-        F.lit(True).alias("planned"))
-    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
-    span_rows = INC.slice_by_windows(occ, spans, "starttimeinmillis")
-    rows = latest_by_key(span_rows, METRIC_KEY, tiebreak=("series_no", "point_no"))
-    step = INC.DEFAULT_MAX_SPAN_MS
-    k = F.floor((F.col("starttimeinmillis") - F.col("window_start")) / F.lit(step)).cast("int")
-    staged = rows.withColumn("k", k).withColumn(
-        "window_start", F.col("window_start") + F.col("k").cast("long") * step).checkpoint()
-    max_k = windows.agg(F.max("k")).first()[0]
-    out = staged.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
-    if max_k is None:
-        return out
-    for i in range(max_k + 1):
-        part = staged.where(F.col("k") == i).select(*out.columns)
-        files.write_partitions(part, target.data_root, LOAD_PARTITIONS)
-        current = control.read_control(spark, target.control_root, checkpoints)
-        done = loaded.where(F.col("k") == i)
-        control.write_control(spark, target.control_root, INC.advance_checkpoints(current, done).checkpoint())
-    return _read_back(spark, target.data_root, out, ("target_table", "window_start", *schemas.METRIC_COLUMNS))
+    columns = [*INC.KEY, "window_start", "window_end", "replay", "planned", "k"]
+    first = stored_windows(spark, target, governed_sources(payloads, rules, schemas.METRIC_DATA), checkpoints, now_ms).where("planned")
+    further = INC.backfill_windows(first.select(*INC.KEY), first.select(*INC.KEY, F.col("window_end").alias("lastruntimestamp")), now_ms)
+    windows = first.withColumn("k", F.lit(0)).select(*columns).unionByName(
+        further.withColumns({"k": F.col("k") + 1, "replay": F.lit(False), "planned": F.lit(True)}).select(*columns)).checkpoint()
+    failed = failed_windows(payloads, windows).groupBy("controller", "application").agg(F.min("window_start").alias("_failed"))
+    windows = windows.join(checked_broadcast(failed), ["controller", "application"], "left").checkpoint()
+    rows = selected_metrics(payloads, rules, windows).checkpoint()
+    last = windows.agg(F.max("k")).first()[0]
+    for k in range(last + 1 if last is not None else 0):
+        now = windows.where(F.col("k") == k)
+        if k:
+            control.write_plan(spark, target.control_root, now.where("_failed IS NULL OR window_start <= _failed"))
+        own = checked_broadcast(now.select("controller", "application", "window_start"))
+        write_metrics(spark, target, rows.join(own, own.columns, "left_semi").select(*rows.columns), now)
+        publish(spark, target, checkpoints, now.where("_failed IS NULL OR window_start < _failed"))
+    if last is None:
+        return rows
+    return exported(spark, target, "metric", ("target_table", "window_start", *schemas.METRIC_COLUMNS))
 
 
 def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl-north.example.net",
                       application: str = "STOREFRONT-API", datatype: str = "METRICDATA",
-                      ts: int = 1_792_022_400_000, now_ms: int = AS_OF_MS) -> DataFrame:
+                      ts: int = 1_792_022_400_000, now_ms: int = AS_OF_MS, target: ExportTarget | None = None) -> DataFrame:
     """Move one checkpoint back and reload that source's metrics from there.
 
-    The target first holds a regular load.  The matching control row (all
-    three keys equal ignoring case) is set to ``ts``; without a match nothing
-    happens and no rows return.  The source's stored rows at or after ``ts``
-    are deleted, the window ``[ts, min(now - delay, ts + span))`` is reloaded
-    (every point of the source, routed by its rule), and the checkpoint then
-    advances to the window end.  Returns the reloaded rows.
+    Without a ``target``, a new one gets a regular load first.  The matching
+    control row (all three keys equal ignoring case) is set to ``ts``; without
+    a match nothing happens and no rows return.  The source's next load then
+    replaces its stored rows at or after ``ts`` by those of the window
+    ``[ts, min(now - delay, ts + span))``, selected as in any load, and moves
+    the checkpoint to the window end.  A stop between these steps is mended by
+    the next load, as the window is stored as a replay.  Returns the reloaded rows.
     """
-    target = ExportTarget.fresh(spark, "rewind_and_replay")
-    first = metric_export(spark, data_dir, now_ms, target)
-    layout = T.StructType([*first.schema.fields, T.StructField("window_start", T.LongType())])
+    if target is None:
+        target = ExportTarget.fresh(spark, "rewind_and_replay")
+        metric_export(spark, data_dir, now_ms, target)
     current = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
     moved, matched = control.update_matching(current, controller, application, datatype, ts)
-    if not matched:
-        return first.select(*schemas.METRIC_COLUMNS).limit(0)
-    control.write_control(spark, target.control_root, moved.checkpoint())
-    is_source = (F.lower("controller") == controller.lower()) & (F.lower("application") == application.lower())
-    files.purge_partitions(spark, target.data_root, LOAD_PARTITIONS,
-                           is_source & (F.col("starttimeinmillis") >= F.lit(ts)), layout)
-    end = min(now_ms - INC.DEFAULT_DELAY_MS, ts + INC.DEFAULT_MAX_SPAN_MS)
-    payloads = captures(spark, data_dir, "metric_payloads").where(is_source)
-    series = SE.governed(drop_missing_metrics(P.decode_metric_series(payloads)), table(spark, data_dir, "app_rules"),
-                         payloads)
-    occ = flatten_metrics(series.withColumn("target_table", F.coalesce(F.col("rule_metric_table"), F.lit("metric"))),
-                          extra=("request_id", "fetched_at", "target_table"))
-    occ = occ.where((F.col("starttimeinmillis") >= F.lit(ts)) & (F.col("starttimeinmillis") < F.lit(end)))
-    rows = latest_by_key(occ, METRIC_KEY, tiebreak=("series_no", "point_no"))
-    reload = rows.select("target_table", *schemas.METRIC_COLUMNS, F.lit(ts).cast("long").alias("window_start"))
-    files.write_partitions(reload, target.data_root, LOAD_PARTITIONS)
-    hit = ((F.lower("controller") == controller.lower()) & (F.lower("application") == application.lower()) &
-           (F.lower("datatype") == datatype.lower()))
-    done = moved.where(hit).select("controller", "application", "datatype",
-                                   F.lit(end).cast("long").alias("window_end"))
-    control.write_control(spark, target.control_root, INC.advance_checkpoints(moved, done).checkpoint())
-    reloaded = files.read_partitioned(spark, target.data_root, reload.schema).where(
-        is_source & (F.col("window_start") == F.lit(ts)))
+    own = (F.lower("controller") == controller.lower()) & (F.lower("application") == application.lower())
+    if matched:
+        source = governed_sources(table(spark, data_dir, "metric_payloads").where(own), table(spark, data_dir, "app_rules"),
+                                  schemas.METRIC_DATA)
+        window = INC.plan_windows(source, moved, now_ms).where("planned").withColumn("replay", F.lit(True))
+        control.write_plan(spark, target.control_root, window.checkpoint())
+        control.write_control(spark, target.control_root, moved.checkpoint())
+        metric_export(spark, data_dir, now_ms, target, own)
+    reloaded = target.tables(spark, "metric").read().where(own & (F.col("window_start") == ts) & F.lit(matched))
     return reloaded.select(*schemas.METRIC_COLUMNS)
 
 
+def late_points(payloads: DataFrame, rules: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Selected points before their source's checkpoint that were first fetched after the load that should have read them.
+
+    That load ran no earlier than the settle delay after the checkpoint.
+    """
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
+    sources = INC.with_checkpoint(payloads.select("controller", "application").distinct().withColumn(
+        "datatype", F.lit(schemas.METRIC_DATA)), checkpoints).where("checkpoint IS NOT NULL")
+    before = occ.join(checked_broadcast(sources.drop("datatype")), ["controller", "application"]).where(
+        "starttimeinmillis < checkpoint")
+    order = F.struct("fetched_at", "request_id", "series_no", "point_no")
+    values = ["target_table", *(c for c in schemas.METRIC_COLUMNS if c not in METRIC_KEY)]
+    loaded = F.timestamp_millis(F.col("checkpoint") + INC.DEFAULT_DELAY_MS)
+    found = before.groupBy(*METRIC_KEY).agg(F.max_by(F.struct(*values), order).alias("_latest"),
+                                            F.bool_and(F.col("fetched_at") >= loaded).alias("_late")).where("_late")
+    return found.select(*METRIC_KEY, "_latest.*").select("target_table", *schemas.METRIC_COLUMNS)
+
+
+def late_data_repair(spark: SparkSession, data_dir: str, target: ExportTarget | None = None) -> DataFrame:
+    """Add late metric points to the target tables; returns all late points.
+
+    Points that the target has already are left alone, so a second run adds
+    nothing.  Checkpoints and stored windows stay as they are.
+    """
+    target = target or ExportTarget.fresh(spark, "late_data_repair")
+    checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
+    late = late_points(captures(spark, data_dir, "metric_payloads"), table(spark, data_dir, "app_rules"), checkpoints).checkpoint()
+    store = target.tables(spark, "metric")
+    new = late
+    if store.tables():
+        new = late.join(store.read().select(*METRIC_KEY), list(METRIC_KEY), "left_anti")
+    rows = new.select("target_table", F.lit(None).cast("long").alias("window_start"), *schemas.METRIC_COLUMNS)
+    store.put(rows, LOAD_PARTITIONS, declared(rows, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS), append=True)
+    return late
+
+
+def finish_metric_load(spark: SparkSession, data_dir: str, now_ms: int, target: ExportTarget) -> DataFrame:
+    """Load metrics and baselines, finishing windows that an earlier run stored; one row for each window.
+
+    (controller, application, window_start, window_end, target_table, points):
+    ``points`` counts the source's rows in its table inside the window.
+    """
+    metric_export(spark, data_dir, now_ms, target)
+    baseline_export(spark, data_dir, now_ms, target)
+    windows = control.read_plan(spark, target.control_root).where(F.col("datatype") == schemas.METRIC_DATA)
+    ruled = SE.governed(windows, table(spark, data_dir, "app_rules"))
+    stored = target.tables(spark, "metric").read().select("target_table", "controller", "application", "starttimeinmillis")
+    points = INC.slice_by_windows(stored, windows.withColumn("planned", F.lit(True)), "starttimeinmillis").groupBy(
+        "controller", "application", "target_table").agg(F.count("*").alias("points"))
+    return (ruled.withColumn("target_table", F.coalesce("rule_metric_table", F.lit("metric")))
+            .join(points, ["controller", "application", "target_table"], "left")
+            .select("controller", "application", "window_start", "window_end", "target_table",
+                    F.coalesce("points", F.lit(0)).alias("points")))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows attempted, loaded, rejected and truncated per target event table in one event load."""
     payloads = captures(spark, data_dir, "event_payloads")
@@ -492,12 +562,43 @@ WHERE we > ws AND starttimeinmillis >= ws AND starttimeinmillis < we
 QUALIFY row_number() OVER (PARTITION BY b.controller, b.application, baseline, metricid, starttimeinmillis
                            ORDER BY fetched_at DESC, request_id DESC, series_no DESC, slice_no DESC) = 1"""
 
-REWIND_AND_REPLAY_SQL = f"""WITH {METRIC_OCCURRENCES}
+REWIND_AND_REPLAY_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES}
 SELECT controller, application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis,
        occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
        make_timestamp(starttimeinmillis * 1000) AS starttimestamp
-FROM metric
+FROM mgov
 WHERE lower(controller) = 'ctl-north.example.net' AND lower(application) = 'storefront-api'
   AND starttimeinmillis >= 1792022400000 AND starttimeinmillis < least(1793491200000 - 300000, 1792022400000 + 1209600000)
   AND EXISTS (SELECT 1 FROM checkpoints WHERE lower(controller) = 'ctl-north.example.net'
-              AND lower(application) = 'storefront-api' AND lower(datatype) = 'metricdata')"""
+              AND lower(application) = 'storefront-api' AND lower(datatype) = 'metricdata')
+QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
+                           ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""
+
+LATE_DATA_REPAIR_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES},
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, max(lastruntimestamp) AS checkpoint FROM checkpoints
+       WHERE lower(datatype) = 'metricdata' GROUP BY ALL),
+seen AS (SELECT mgov.*, checkpoint,
+                min(fetched_at) OVER (PARTITION BY controller, application, metricid, starttimeinmillis) AS first_fetch
+         FROM mgov JOIN cp ON lower(controller) = c AND lower(application) = a)
+SELECT target_table, controller, application, metricname, metricpath, frequency, metricid, userange,
+       starttimeinmillis, occurrences, currentvalue, min, max, count, sum, value, standarddeviation,
+       make_timestamp(starttimeinmillis * 1000) AS starttimestamp
+FROM seen WHERE starttimeinmillis < checkpoint AND epoch_us(first_fetch) >= (checkpoint + 300000) * 1000
+QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
+                           ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""
+
+# Windows that a load at 2026-10-31T23:00Z stores, and the points of each.
+FINISH_METRIC_LOAD_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES},
+src AS (SELECT DISTINCT p.controller, p.application FROM metric_payloads p),
+named AS (SELECT s.controller, s.application, arg_min(r.metric_table, (r.is_regex, r.ordinal)) AS metric_table
+          FROM src s JOIN app_rules r ON (r.controller IS NULL OR r.controller = s.controller)
+           AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+                OR (r.is_regex AND regexp_full_match(s.application, r.name))) GROUP BY ALL),
+{_WINDOWS.format(payloads='metric_payloads', datatype='metricdata').strip().replace('1793491200000', '1793487600000')},
+points AS (SELECT DISTINCT controller, application, metricid, starttimeinmillis FROM mgov)
+SELECT w.controller, w.application, ws AS window_start, we AS window_end, coalesce(any_value(metric_table), 'metric') AS target_table,
+       count(starttimeinmillis) AS points
+FROM win2 w JOIN named n ON n.controller = w.controller AND n.application = w.application
+LEFT JOIN points p ON p.controller = w.controller AND p.application = w.application
+ AND starttimeinmillis >= ws AND starttimeinmillis < we
+WHERE we > ws GROUP BY w.controller, w.application, ws, we"""

@@ -9,6 +9,7 @@ from telemetry_spark import schemas
 from telemetry_spark.functions.timefmt import readable
 from telemetry_spark.operators import incremental as INC
 from telemetry_spark.operators.flatten import metric_point_occurrences
+from telemetry_spark.operators.joins import checked_broadcast
 from telemetry_spark.plans.common import AS_OF_MS, captures, distinct_events, metric_points, table
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, METRIC_OCCURRENCES
 
@@ -55,9 +56,10 @@ def slice_by_windows(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS)
                        "window_start", "window_end")
 
 
-def checkpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkpoint with a readable time and the number of source rows at or after it."""
-    cp = table(spark, data_dir, "checkpoints")
+def checkpoint_status(spark: SparkSession, data_dir: str, controller: str | None = None, application: str | None = None,
+                      datatype: str | None = None) -> DataFrame:
+    """Every checkpoint (that matches the given keys) with a readable time and the number of source rows at or after it."""
+    cp = INC.matching_checkpoints(table(spark, data_dir, "checkpoints"), controller, application, datatype)
     keyed = cp.select("*", F.lower("controller").alias("_c"), F.lower("application").alias("_a"),
                       F.lower("datatype").alias("_t"))
     pts = metric_points(spark, data_dir).select(F.lower("controller").alias("_c"),
@@ -70,7 +72,7 @@ def checkpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  F.lit(schemas.EVENT_DATA.lower()).alias("_t"))
     rows = pts.unionByName(ev)
     stamps = keyed.select("_c", "_a", "_t", "lastruntimestamp").distinct()
-    pending = (rows.join(stamps, on=["_c", "_a", "_t"], how="inner")
+    pending = (rows.join(checked_broadcast(stamps), on=["_c", "_a", "_t"], how="inner")
                .where(F.col("_time") >= F.col("lastruntimestamp"))
                .groupBy("_c", "_a", "_t", "lastruntimestamp").agg(F.count(F.lit(1)).alias("_pending")))
     out = keyed.join(pending, on=["_c", "_a", "_t", "lastruntimestamp"], how="left")

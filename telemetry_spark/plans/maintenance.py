@@ -7,20 +7,25 @@ return what the change reports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark import schemas
 from telemetry_spark.operators import conform as C
 from telemetry_spark.operators import maintenance as M
+from telemetry_spark.operators import selection as SE
 from telemetry_spark.operators.flatten import flatten_baselines, flatten_events, flatten_metrics, purge_empty_baselines
 from telemetry_spark.operators.joins import checked_broadcast
 from telemetry_spark.operators.latest import latest_by_key
 from telemetry_spark.operators.searches import kept_result_rows
 from telemetry_spark.plans.common import CUTOFF_MS, captures, distinct_events, metric_points, table
+from telemetry_spark.plans.exports import ExportTarget
 from telemetry_spark.plans.sql_fragments import EVENT_ROWS, METRIC_OCCURRENCES
 from telemetry_spark.session import new_work_dir
-from telemetry_spark.sinks import files
+from telemetry_spark.sinks import control, files
+from telemetry_spark.sinks.tables import TableStore
 from telemetry_spark.sources import payloads as P
 
 # Ad-hoc report: per application, one-minute rows, distinct series and newest point.
@@ -49,26 +54,18 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                           "event": event_rows(spark, data_dir)})
 
 
-def _export(spark: SparkSession, df: DataFrame, job: str, name: str, time_col: str) -> str:
-    """Write ``df`` as a day-partitioned table under a fresh folder and return its path."""
-    root = f"{new_work_dir(spark, job)}/{name}"
-    day = F.to_date(F.timestamp_millis(F.col(time_col)))
-    files.write_partitions(df.withColumn("day", F.coalesce(day, F.lit("1970-01-01").cast("date"))), root, ["day"])
-    return root
-
-
-def _purge(spark: SparkSession, root: str, doomed, keys: list[str]) -> DataFrame:
-    """Count, then delete; counts are saved before the table is rewritten."""
-    counts = M.purge_counts(spark.read.parquet(root), doomed, keys).checkpoint()
-    files.purge_partitions(spark, root, ["day"], doomed)
-    return counts
+def _export(spark: SparkSession, df: DataFrame, job: str, name: str, time_col: str) -> TableStore:
+    """Write ``df`` as the table ``name``, stored by day, into a fresh store."""
+    store = TableStore(spark, new_work_dir(spark, job))
+    store.put(df.withColumns({"target_table": F.lit(name), "day": F.to_date(F.timestamp_millis(F.col(time_col)))}), ["day"])
+    return store
 
 
 def purge_rows(spark: SparkSession, data_dir: str, direction: str = "newer", cutoff: int = CUTOFF_MS) -> DataFrame:
     """Delete exported metric rows strictly past a cutoff; deleted and kept counts per application."""
-    root = _export(spark, metric_points(spark, data_dir), "purge_rows", "metric", "starttimeinmillis")
+    store = _export(spark, metric_points(spark, data_dir), "purge_rows", "metric", "starttimeinmillis")
     doomed = M.purge_predicate(F.col("starttimeinmillis"), direction, cutoff)
-    return _purge(spark, root, doomed, ["controller", "application"])
+    return store.delete(doomed, ["controller", "application"])
 
 
 def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +76,8 @@ def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_search_rows(spark: SparkSession, data_dir: str, direction: str = "older",
                       cutoff: int = CUTOFF_MS) -> DataFrame:
     """Delete search rows whose window passes a cutoff; deleted and kept counts per search."""
-    root = _export(spark, search_rows(spark, data_dir), "purge_search_rows", "search", "window_start")
-    return _purge(spark, root, M.search_purge_predicate(direction, cutoff), ["search_name"])
+    store = _export(spark, search_rows(spark, data_dir), "purge_search_rows", "search", "window_start")
+    return store.delete(M.search_purge_predicate(direction, cutoff), ["search_name"])
 
 
 def retention_purge(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_MS) -> DataFrame:
@@ -101,14 +98,44 @@ def retention_purge(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF_MS)
                   M.purge_predicate(F.col("eventtime"), "older", cutoff)),
         "search": (search, "window_start", M.search_purge_predicate("older", cutoff)),
     }
-    out = None
-    for kind, (df, time_col, doomed) in tables.items():
-        root = _export(spark, df, "retention_purge", kind, time_col)
-        c = _purge(spark, root, doomed, [])
-        part = c.select(F.lit(kind).alias("kind"), (F.col("deleted") + F.col("kept")).alias("before"),
-                        "deleted", "kept")
-        out = part if out is None else out.unionByName(part)
-    return out
+    counts = [_export(spark, df, "retention_purge", kind, time_col).delete(doomed)
+              for kind, (df, time_col, doomed) in tables.items()]
+    return reduce(DataFrame.unionByName, counts).select(
+        F.col("target_table").alias("kind"), (F.col("deleted") + F.col("kept")).alias("before"), "deleted", "kept")
+
+
+def retire(spark: SparkSession, target: ExportTarget, checkpoints: DataFrame, controller: str) -> DataFrame:
+    """Remove everything of one controller (ignoring case) from an export target.
+
+    Its rows go from every table, emptied tables are dropped, and its
+    checkpoints go last, so a stopped run can simply be repeated.  Returns
+    (kind, target_table, rows_before, rows_deleted, dropped) for each table
+    there was, and one row for the control table.
+    """
+    own, counts = F.lower("controller") == controller.lower(), []
+    for kind in ("metric", "baseline", "event"):
+        store = target.tables(spark, kind)
+        if store.tables():
+            counts.append(store.delete(own).withColumn("kind", F.lit(kind)))
+            store.drop_empty()
+    current = control.read_control(spark, target.control_root, checkpoints)
+    counts.append(current.agg(F.count_if(own).alias("deleted"), F.count_if(~own).alias("kept")).withColumns(
+        {"kind": F.lit("control"), "target_table": F.lit("control")}).checkpoint())
+    control.write_control(spark, target.control_root, current.where(~own).checkpoint())
+    return reduce(DataFrame.unionByName, counts).select(
+        "kind", "target_table", (F.col("deleted") + F.col("kept")).alias("rows_before"), F.col("deleted").alias("rows_deleted"),
+        ((F.col("kept") == 0) & (F.col("kind") != "control")).alias("dropped"))
+
+
+def retire_controller(spark: SparkSession, data_dir: str, controller: str = "CTL-NORTH.EXAMPLE.NET") -> DataFrame:
+    """Export all metrics and events to their rules' tables, then retire one controller from them."""
+    target = ExportTarget.fresh(spark, "retire_controller")
+    rules = table(spark, data_dir, "app_rules")
+    for kind, source, rows in (("metric", "metric_payloads", metric_points), ("event", "event_payloads", event_rows)):
+        ruled = SE.governed(rows(spark, data_dir), rules, table(spark, data_dir, source))
+        routed = ruled.withColumn("target_table", F.coalesce(f"rule_{kind}_table", F.lit(kind)))
+        target.tables(spark, kind).put(routed.drop(*(c for c in routed.columns if c.startswith("rule_"))), ["controller", "application"])
+    return retire(spark, target, table(spark, data_dir, "checkpoints"), controller)
 
 
 def select_sql(spark: SparkSession, data_dir: str, sql: str = METRIC_ONE_MIN_SQL) -> DataFrame:
@@ -117,14 +144,11 @@ def select_sql(spark: SparkSession, data_dir: str, sql: str = METRIC_ONE_MIN_SQL
 
 
 def mutate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete agent status events, then raise CRITICAL severities to ERROR, persisting the event table."""
-    root = _export(spark, event_rows(spark, data_dir), "mutate_table", "event", "eventtime")
-    stored = spark.read.parquet(root)
-    changed = M.mutate_table(M.mutate_table(stored, "delete", "type = 'AGENT_STATUS'"),
-                             "update", "severity = 'CRITICAL'", {"severity": "'ERROR'"}).checkpoint()
-    out = f"{root}_v1"
-    files.write_partitions(changed, out, ["day"])
-    return spark.read.parquet(out).select(*schemas.EVENT_COLUMNS)
+    """Delete agent status events, then raise CRITICAL severities to ERROR, in a stored event table."""
+    store = _export(spark, event_rows(spark, data_dir), "mutate_table", "event", "eventtime")
+    store.delete(F.expr("type = 'AGENT_STATUS'"))
+    store.update("event", F.expr("severity = 'CRITICAL'"), {"severity": F.lit("ERROR")})
+    return store.read(["event"]).select(*schemas.EVENT_COLUMNS)
 
 
 def conform_oracle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +294,21 @@ SELECT 'event', count(*), count(*) FILTER (WHERE eventtime < 1792022400000),
 UNION ALL
 SELECT 'search', count(*), count(*) FILTER (WHERE window_start < 1792022400000 OR window_end < 1792022400000),
        count(*) FILTER (WHERE NOT (window_start < 1792022400000 OR window_end < 1792022400000)) FROM sr"""
+
+
+# Rule of each source of both kinds, whatever it selects.
+_ROUTED = """
+sources AS (SELECT DISTINCT controller, application FROM metric_payloads UNION SELECT DISTINCT controller, application FROM event_payloads),
+ruled AS (SELECT s.controller, s.application, arg_min(struct_pack(m := r.metric_table, e := r.event_table), (r.is_regex, r.ordinal)) AS t
+          FROM sources s JOIN app_rules r ON (r.controller IS NULL OR r.controller = s.controller)
+           AND ((NOT r.is_regex AND lower(r.name) = lower(s.application))
+                OR (r.is_regex AND regexp_full_match(s.application, r.name))) GROUP BY ALL)"""
+
+RETIRE_CONTROLLER_SQL = f"""WITH {METRIC_OCCURRENCES}, {EVENT_ROWS}, {_ROUTED},
+stored AS (SELECT 'metric' AS kind, coalesce(t.m, 'metric') AS target_table, controller FROM metric JOIN ruled USING (controller, application)
+           UNION ALL
+           SELECT 'event', coalesce(t.e, 'event'), controller FROM event JOIN ruled USING (controller, application)
+           UNION ALL SELECT 'control', 'control', controller FROM checkpoints)
+SELECT *, kind <> 'control' AND rows_before = rows_deleted AS dropped
+FROM (SELECT kind, target_table, count(*) AS rows_before, count(*) FILTER (lower(controller) = 'ctl-north.example.net') AS rows_deleted
+      FROM stored GROUP BY kind, target_table)"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemetry_spark import schemas
 
 
-def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+def versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     """Version numbers under ``root``; with ``complete`` only those whose write finished."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -33,7 +33,7 @@ def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int
 
 def read_control(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame:
     """Latest version of the control table, or ``initial`` when none has been written."""
-    v = _versions(spark, root)
+    v = versions(spark, root)
     if not v:
         if initial is None:
             raise FileNotFoundError(root)
@@ -46,12 +46,34 @@ def write_control(spark: SparkSession, root: str, table: DataFrame) -> int:
 
     Numbers go on after every folder there is, also one that a stopped write left incomplete.
     """
-    v = _versions(spark, root, complete=False)
+    v = versions(spark, root, complete=False)
     nxt = (v[-1] + 1) if v else 0
     table.select(*schemas.CONTROL_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(f"{root}/v={nxt}")
     return nxt
 
 
+PLAN = "controller string, application string, datatype string, window_start long, window_end long, replay boolean"
+
+
+def read_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The last window planned for each source beside the control table at ``root``.
+
+    ``replay`` tells that the window replaces what the source has from its start on.
+    """
+    v = versions(spark, f"{root}_plan")
+    return spark.read.schema(PLAN).parquet(f"{root}_plan/v={v[-1]}") if v else spark.createDataFrame([], PLAN)
+
+
+def write_plan(spark: SparkSession, root: str, windows: DataFrame) -> None:
+    """Store windows of sources, each in place of its last one, before anything is loaded."""
+    keys = ["controller", "application", "datatype"]
+    columns = [*keys, "window_start", "window_end", "replay"]
+    v = versions(spark, f"{root}_plan", complete=False)
+    others = read_plan(spark, root).join(windows, keys, "left_anti")
+    (others.select(*columns).unionByName(windows.select(*columns)).coalesce(1).write.mode("errorifexists")
+     .parquet(f"{root}_plan/v={v[-1] + 1 if v else 0}"))
+
+
 def control_unchanged(a: DataFrame, b: DataFrame) -> bool:
     """True if two control tables hold the same rows."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

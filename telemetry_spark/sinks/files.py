@@ -1,46 +1,14 @@
-"""File-backed exported tables.
-
-An exported table is a folder of parquet files partitioned by
-``target_table`` and by the load window that produced the rows.  Writing a
-window uses dynamic partition overwrite, so rerunning the same window
-replaces its rows instead of adding a second copy.
-"""
+"""CSV tables and search tables as plain files."""
 
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Concurrent jobs used to clear emptied partitions.
-CLEAR_CONCURRENCY = 8
-
-
-def write_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``root``; others are untouched.
-
-    Rows are brought together by partition first, so that each one gets few
-    files; adaptive execution splits the large ones.
-    """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(root))
-
-
-def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table with an explicit schema (partition columns included)."""
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
-
-
-def schema_with(df: DataFrame, extra: list[tuple[str, T.DataType]]) -> T.StructType:
-    fields = list(df.schema.fields) + [T.StructField(n, t, True) for n, t in extra]
-    return T.StructType(fields)
-
-
 def csv_folder_name(table: str) -> str:
     """Folder of a CSV table: runs of '.', '/', blanks or '_' become one '_' (as the column expression does)."""
     return re.sub(r"[./\s_]+", "_", table)
@@ -102,41 +70,3 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> tuple[D
     cols = [(F.col(f.name) if f.name in types else F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.fields]
     batch.select(*cols, *new).write.mode("append").parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path).select(*existing.names, *new), []
-
-
-def purge_partitions(spark: SparkSession, root: str, partition_cols: list[str], doomed,
-                     schema: T.StructType | None = None) -> int:
-    """Delete the rows matching ``doomed`` from the partitioned parquet table at ``root``.
-
-    Only partitions holding doomed rows are rewritten: their survivors are
-    saved with a reliable checkpoint (which also detaches them from the files
-    about to be replaced) and written back with dynamic partition overwrite.
-    A partition left without rows is overwritten with an empty result, so it
-    holds no data files; its folder is found from its files' own paths.
-    Returns the number of partitions rewritten.
-    """
-    stored = read_partitioned(spark, root, schema) if schema is not None else spark.read.parquet(root)
-    hit = stored.where(doomed).select(*partition_cols).distinct().checkpoint()
-    if hit.isEmpty():
-        return 0
-    survivors = stored.join(hit, on=partition_cols, how="left_semi").where(~doomed).checkpoint()
-    # Every read of the current files happens before the first write replaces them.
-    emptied = hit.join(survivors.select(*partition_cols).distinct(), on=partition_cols, how="left_anti")
-    located = stored.select(*partition_cols, F.col("_metadata.file_path").alias("_file"))
-    folders = (located.join(emptied, on=partition_cols, how="left_semi")
-               .select(F.regexp_replace(F.col("_file"), "/[^/]*$", "").alias("folder"))
-               .distinct().collect())
-    rewritten = hit.count()
-    if not survivors.isEmpty():
-        write_partitions(survivors, root, partition_cols)
-    empty_schema = T.StructType([f for f in stored.schema.fields if f.name not in partition_cols])
-    empty = spark.createDataFrame([], empty_schema)
-
-    def clear(folder: str) -> None:
-        empty.write.mode("overwrite").parquet(folder)
-
-    # Each emptied partition is a tiny job; submit them concurrently instead of one after another.
-    with ThreadPoolExecutor(max_workers=CLEAR_CONCURRENCY) as pool:
-        # File paths are given URL-encoded.
-        list(pool.map(clear, [unquote(row["folder"]) for row in folders]))
-    return rewritten

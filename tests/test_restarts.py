@@ -10,6 +10,7 @@ from telemetry_spark.operators.flatten import METRIC_KEY
 from telemetry_spark.plans import exports, streaming
 from telemetry_spark.plans.common import table
 from telemetry_spark.sinks import control
+from telemetry_spark.sinks.tables import TableStore
 from telemetry_spark.streaming import exports as ST
 
 
@@ -65,7 +66,18 @@ def test_stream_restart_resumes_without_loss_or_duplicates(spark, sf_dir, tmp_pa
     want = duck(sf_dir).execute(streaming.METRIC_STREAM_EXPORT_SQL).fetchall()
     assert got.count() == len(want)
     assert got.select(*METRIC_KEY).distinct().count() == len(want)
-    assert spark.read.parquet(target).select("batch_id").distinct().count() == 3
+    store = TableStore(spark, target)
+    assert store.read().select("batch_id").distinct().count() == 3
+    # A snapshot takes the batches' place, and the stream goes on from there.
+    before = rows_of(got)
+    ST.compact(spark, target, METRIC_KEY)
+    assert [r.droppable_rows for r in ST.compaction_report(spark, target, METRIC_KEY).collect() if r.droppable_rows] == []
+    assert store.read().select("batch_id").distinct().count() == 1 and rows_of(got) == before
+    pq.write_table(parts[0], captures / "metric_payloads.parquet" / "part-3.parquet")
+    run()
+    columns = ("target_table", *schemas.METRIC_COLUMNS)
+    assert rows_of(ST.current_content(spark, target, METRIC_KEY, columns)) == before
+    assert store.read().select("batch_id").distinct().count() == 2
 
 
 def test_load_records_write_time_audit(spark, sf_dir, tmp_path):

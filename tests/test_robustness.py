@@ -38,7 +38,7 @@ def test_rewind_of_a_name_with_blanks_leaves_no_old_rows(spark, sf_dir, monkeypa
     source = table(spark, sf_dir, "metric_payloads").where("application = 'Payments Gateway'").first()
     reloaded = exports.rewind_and_replay(spark, sf_dir, source.controller, "payments gateway")
     assert reloaded.count() > 0
-    stored = spark.read.parquet(targets[0].data_root).where("application = 'Payments Gateway'")
+    stored = targets[0].tables(spark, "metric").read().where("application = 'Payments Gateway'")
     assert stored.count() == stored.select(*METRIC_KEY).distinct().count()
 
 
@@ -50,18 +50,18 @@ def test_loads_finish_after_a_stop_and_with_nothing_left(spark, sf_dir, tmp_path
     assert rows == first.select(*METRIC_KEY).distinct().count() > 0
     for _ in range(2):
         exports.metric_backfill_export(spark, sf_dir, target=target)
-    stored = spark.read.parquet(target.data_root)
+    stored = target.tables(spark, "metric").read()
     assert stored.count() == stored.select(*METRIC_KEY).distinct().count() == rows
 
 
-def test_only_wholly_captured_windows_advance(spark):
+def test_windows_with_failed_captures_are_held(spark):
     windows = spark.createDataFrame([("c", a, 0, 100, True) for a in ("good", "none", "bad", "again")],
                                     "controller string, application string, window_start long, window_end long, planned boolean")
     payloads = spark.createDataFrame(
         [("c", "good", "m", 0, 100, "[]"), ("c", "none", "m", 200, 300, "[]"), ("c", "bad", "m", 50, 60, None), ("c", "bad", "n", 0, 100, "[]"),
          ("c", "again", "m", 50, 60, "[{"), ("c", "again", "m", 0, 100, "[]")],
         "controller string, application string, metric_pattern string, window_start long, window_end long, body string")
-    assert {r.application for r in exports.held_windows(payloads, windows).collect()} == {"none", "bad"}
+    assert {r.application for r in exports.failed_windows(payloads, windows).collect()} == {"bad"}
 
 
 def test_search_cells_and_names_stay_apart(spark):

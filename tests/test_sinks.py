@@ -64,15 +64,17 @@ def test_conform_table_per_dialect(spark):
 
 
 def test_compaction_equals_current_content(spark, tmp_path):
-    from telemetry_spark.streaming.exports import compact, current_content
+    from telemetry_spark.sinks.tables import TableStore
+    from telemetry_spark.streaming.exports import compact, compaction_report, current_content
     rows = [("t", "c", "a", 1, 10, datetime.datetime(2026, 1, 1), 1, 0),
             ("t", "c", "a", 1, 20, datetime.datetime(2026, 1, 2), 2, 1),
             ("t", "c", "a", 2, 30, datetime.datetime(2026, 1, 1), 3, 1)]
     df = spark.createDataFrame(rows, "target_table string, controller string, application string, id long, "
                                      "v long, fetched_at timestamp, request_id long, batch_id long")
-    files.write_partitions(df, str(tmp_path / "target"), ["batch_id"])
-    key = ("controller", "application", "id")
-    cur = current_content(spark, str(tmp_path / "target"), key, ("target_table", *key, "v"))
-    snap = compact(spark, str(tmp_path / "target"), key, str(tmp_path / "snapshot")).select("target_table", *key, "v")
-    assert sorted(map(tuple, cur.collect())) == sorted(map(tuple, snap.collect())) == [("t", "c", "a", 1, 20),
-                                                                                        ("t", "c", "a", 2, 30)]
+    root, key = str(tmp_path / "target"), ("controller", "application", "id")
+    TableStore(spark, root).put(df, ["batch_id"])
+    want = [("t", "c", "a", 1, 20), ("t", "c", "a", 2, 30)]
+    for report in [("t", 2, 3, 2, 1), ("t", 1, 2, 2, 0)]:
+        assert [tuple(r) for r in compaction_report(spark, root, key).collect()] == [report]
+        assert sorted(map(tuple, current_content(spark, root, key, ("target_table", *key, "v")).collect())) == want
+        compact(spark, root, key)
