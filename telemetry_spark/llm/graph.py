@@ -18,6 +18,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_hot(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``groups``, which has one row for each value of ``key``.
+
+    After an aggregation by the same key Spark would join without a shuffle,
+    and then it can't split a value that very many rows share.  As the key is
+    a struct here, both sides are shuffled for the join, and adaptive execution can.
+    """
+    keyed = groups.select(F.struct(key).alias("_key"), *(c for c in groups.columns if c != key))
+    return rows.join(keyed, F.struct(key) == F.col("_key")).drop("_key")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b).
 
@@ -37,10 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.join(least, "a").where(F.col("b") > F.col("a"))
+        large = (join_hot(both, least, "a").where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(
+        small = join_hot(large, least, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
             .alias("e")).select("e.a", "e.b")
         stars = saved(small.where(F.col("a") != F.col("b")).distinct())

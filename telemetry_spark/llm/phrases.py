@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A signature has the least phrase hash of each of 128 bins, in 16 bits each;
 # the top 7 bits of a hash choose its bin.
 BINS = 128
 EMPTY = np.uint64(2**64 - 1)
-# Phrases after which the dictionary starts anew, so that a very long text needs little memory.
+# Phrases after which the dictionary starts anew, so that a text of any length needs about 120 MB at most.
+# Prose gets there after about ten million characters.
 DICTIONARY = 1 << 20
 
 
@@ -111,12 +113,28 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), OUTPUT.types)], schema=OUTPUT)
 
 
+def _bucket(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, found in two steps."""
+    if not bounds:
+        return F.lit(0)
+    width = math.isqrt(len(bounds)) + 1
+    parts = [bounds[i:i + width] for i in range(0, len(bounds), width)]
+
+    def passed(array: Column) -> Column:
+        return F.size(F.filter(array, lambda x: x <= value))
+
+    outer = passed(F.array(*(F.lit(p[0]) for p in parts)))
+    inner = passed(F.get(F.array(*(F.array(*map(F.lit, p)) for p in parts)), outer - 1))
+    return F.when(outer == 0, 0).otherwise((outer - 1) * width + inner)
+
+
 def phrase_fingerprints(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """Fingerprint every text, and its likeness to an edited copy and to the next document.
 
     A text is parsed into dictionary phrases; its fingerprint keeps the least
     hash of each of 128 bins of the phrase set, so two texts that would help
-    compress each other agree in many bins.  The edited copy replaces the last
+    compress each other agree in many bins.  The dictionary of a very long text
+    starts anew after each 1,048,576 phrases.  The edited copy replaces the last
     quarter of the text with the beginning of the next document by ascending
     doc_id (after the last: the first).  A null text counts as empty; rows
     without a doc_id come last; rows that repeat a doc_id follow each other by
@@ -124,7 +142,7 @@ def phrase_fingerprints(docs: DataFrame, buckets: int | None = None) -> DataFram
     columns besides doc_id and text are ignored.
 
     Documents are dealt into ``buckets`` by quantiles of doc_id and each task
-    goes through its buckets in order, holding two texts at a time; texts are
+    goes through one of them in order, holding two texts at a time; texts are
     shuffled once.  Only the least doc_id of each bucket reaches the driver.
     """
     spark = docs.sparkSession
@@ -132,9 +150,8 @@ def phrase_fingerprints(docs: DataFrame, buckets: int | None = None) -> DataFram
     rank = F.coalesce("doc_id", F.lit(2**63 - 1))
     ranked = docs.select(rank.alias("rank"), "doc_id", "text")
     bounds = sorted({int(x) for x in docs.where("doc_id IS NOT NULL").approxQuantile(
-        "doc_id", [i / buckets for i in range(1, buckets)], 0.2 / buckets)})
-    bucket = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda x: x <= F.col("rank"))) if bounds else F.lit(0)
-    ranked = ranked.withColumn("bucket", bucket)
+        "doc_id", [i / buckets for i in range(1, buckets)], 0.2 / buckets)}) if buckets > 1 else []
+    ranked = ranked.withColumn("bucket", _bucket(F.col("rank"), bounds))
     firsts = sorted(tuple(r) for r in ranked.groupBy("bucket").agg(F.min("rank")).collect())
     before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     heads = ranked.where(F.col("rank").isin(list(before))) if before else ranked.limit(0)
@@ -142,7 +159,7 @@ def phrase_fingerprints(docs: DataFrame, buckets: int | None = None) -> DataFram
         previous = F.create_map(*(F.lit(x) for item in before.items() for x in item))
         heads = heads.withColumn("bucket", F.element_at(previous, F.col("rank")))
     dealt = ranked.withColumn("head", F.lit(False)).unionByName(heads.withColumn("head", F.lit(True)))
-    return (dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", "head", "rank", "text")
+    return (dealt.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "head", "rank", "text")
             .select("bucket", "head", "doc_id", "text")
             .mapInArrow(_compare_batches, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                           "edited_fingerprint string, near_edited double, near_next double"))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_spark.llm.graph import connected_components, saved
+from telemetry_spark.llm.graph import connected_components, join_hot, saved
 
 BITS = 64
 SEED = 42
@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     linked = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "least", F.coalesce("component", "bits").alias("component"))
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = linked.join(least, "component").select("bits", "component_id")
+    groups = join_hot(linked, least, "component").select("bits", "component_id")
     return marks.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -85,8 +85,9 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     """One row for each tool call or unclaimed result of a conversation.
 
     ``messages`` has conv_id, turn, text, tool_call_id (of a result) and
-    tool_calls, an array<struct<id,name,arguments>> with arguments as JSON;
-    other columns are ignored.  ``schemas`` maps a tool's name to the JSON
+    tool_calls, an array<struct<id,name,arguments>> with arguments as JSON.
+    With a column role, messages of the role tool are results even without an
+    id; other columns are ignored.  ``schemas`` maps a tool's name to the JSON
     schema of its arguments.
 
     Returns conv_id, step, turn, call_id, name, status, problem and message.
@@ -98,7 +99,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
 
     Of calls repeated under one id the first counts, and so does the first of
     repeated results.  A call without an id is named by its turn and place; a
-    result without one is unclaimed.  Messages without a conv_id are taken as
+    result without one is unclaimed and named by its turn and a hash of its
+    text, so equal ones of a turn are one result.  Messages without a conv_id are taken as
     one conversation's.  No calls and no results give no rows.
     """
     conversation = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_id")
@@ -107,8 +109,10 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     calls = calls.groupBy("conv_id", named.alias("call_id")).agg(
         F.min(F.struct("turn", "place", "c.name", "c.arguments")).alias("c"))
     calls = saved(calls.select("conv_id", "call_id", "c.turn", "c.name", "c.arguments"))
-    answered = messages.where("tool_call_id IS NOT NULL OR role = 'tool'")
-    unnamed = F.concat(F.lit("result "), F.coalesce("turn", F.lit(-1)))
+    answer = F.col("tool_call_id").isNotNull()
+    answered = messages.where(answer | (F.col("role") == "tool") if "role" in messages.columns else answer)
+    unnamed = F.concat(F.lit("result "), F.coalesce("turn", F.lit(-1)), F.lit(" "),
+                       F.lower(F.hex(F.xxhash64("text"))))
     results = answered.groupBy(conversation, F.coalesce("tool_call_id", unnamed).alias("call_id")).agg(
         F.min(F.struct("turn", "text")).alias("r"))
 
