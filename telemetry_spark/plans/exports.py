@@ -487,9 +487,9 @@ def search_capture_export(spark: SparkSession, data_dir: str,
         _, conflicts = files.append_evolving(spark, typed, path)
         if conflicts:
             raise ValueError(f"{table_name} was not changed: {'; '.join(conflicts)}")
-        cells = SR.cell_map(F.col("fields"), F.col("cells"))
+        cells, texts = SR.cell_map(F.col("fields"), F.col("cells")), SR.cell_map(F.col("fields"), F.col("texts"))
         failed = F.array_compact(F.array(*[
-            F.when(cells[label].isNotNull() & SR.typed_cell(cells[label], typ).isNull(), F.lit(label))
+            F.when(cells[label].isNotNull() & SR.typed_cell(texts[label], typ).isNull(), F.lit(label))
             for label, typ in fields])) if fields else F.array()
         rejects = one.select("search_name", "request_id", "page_no", "row_no", failed.alias("failed_labels"),
                              cells.alias("cells")).where(F.size("failed_labels") > 0)

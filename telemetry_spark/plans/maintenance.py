@@ -223,18 +223,17 @@ def _observed_catalog(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.array(*aggs).alias("cols")).select(F.lit(name).alias("table_name"), F.inline("cols"))
 
 
-def _declared_catalog(spark: SparkSession) -> DataFrame:
-    """Declared layouts of the metric, baseline and event tables (type, width, nullability)."""
-    rows = []
-    layouts = (("metric", schemas.METRIC_COLUMNS, schemas.METRIC_WIDTHS, ()),
-               ("baseline", schemas.BASELINE_COLUMNS, schemas.METRIC_WIDTHS, ()),
-               ("event", schemas.EVENT_COLUMNS, schemas.EVENT_WIDTHS, schemas.EVENT_NULLABLE))
+def _declared_catalog(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Declared layouts (type, width, nullability) of tables, given by name with their kind."""
+    layouts = {"metric": (schemas.METRIC_COLUMNS, schemas.METRIC_WIDTHS, ()),
+               "baseline": (schemas.BASELINE_COLUMNS, schemas.METRIC_WIDTHS, ()),
+               "event": (schemas.EVENT_COLUMNS, schemas.EVENT_WIDTHS, schemas.EVENT_NULLABLE)}
     types = {"userange": "boolean", "standarddeviation": "double", "starttimestamp": "timestamp",
              "eventtimestamp": "timestamp"}
-    for name, cols, widths, nullable in layouts:
-        for c in cols:
-            t = "string" if c in widths else types.get(c, "bigint")
-            rows.append((name, c, t, widths.get(c), c in nullable))
+    rows = []
+    for name, kind in tables.items():
+        columns, widths, nullable = layouts[kind]
+        rows += [(name, c, "string" if c in widths else types.get(c, "bigint"), widths.get(c), c in nullable) for c in columns]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, width int, "
                                        "nullable boolean")
 
@@ -254,13 +253,27 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = (_observed_catalog("metric", metric_points(spark, data_dir))
               .unionByName(_observed_catalog("baseline", named))
               .unionByName(_observed_catalog("event", event_rows(spark, data_dir))))
-    declared = _declared_catalog(spark)
+    declared = _declared_catalog(spark, {kind: kind for kind in ("metric", "baseline", "event")})
     drift = C.schema_drift(needed, declared)
     # A column that may hold nulls but has none is no conflict.
     fine = (F.col("status") == "wrong_nullability") & ~F.col("expected_nullable")
     return (drift.withColumn("action", F.when(fine, F.lit("none")).otherwise(F.col("action")))
             .withColumn("status", F.when(fine, F.lit("ok")).otherwise(F.col("status"))))
 
+
+def table_drift(spark: SparkSession, target: ExportTarget) -> DataFrame:
+    """Compare the tables that an export target holds with the declared layout of their kind.
+
+    Classes are as in :func:`schema_drift`; what it calls missing or too narrow, the next load adds or widens.
+    """
+    found = []
+    for kind in ("metric", "baseline", "event"):
+        store = target.tables(spark, kind)
+        stored = store.columns().where(~F.col("column_name").isin("window_start", "day"))
+        found.append(C.schema_drift(_declared_catalog(spark, dict.fromkeys(store.tables(), kind)), stored))
+    return reduce(DataFrame.unionByName, found)
+
+
 WRITE_CSV_SQL = f"""WITH {METRIC_OCCURRENCES}
 SELECT controller, application, metricname, metricpath, frequency, metricid, userange, starttimeinmillis,
        occurrences, currentvalue, min, max, count, sum, value, standarddeviation,

@@ -58,27 +58,25 @@ def filter_events(spark: SparkSession, data_dir: str, include: str = PAYMENT_INC
 
 
 def build_topology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topology document per listed application: its tiers, and the nodes under each tier.
+    """Topology document per application: its listed tiers, each with its nodes.
 
-    Listings carry applications only; tiers and nodes are derived from the
-    transactions' segments (tier and node names), so the document shows the
-    tiers and nodes that served traffic.
+    Every listed tier and node appears once, whether or not it had traffic.
+    Nodes without a listed tier stand apart in ``other_nodes``.  Applications
+    that only the tier or node listing has get the id -1.
     """
+    source = ["controller", "application"]
     apps = SE.listed_applications(table(spark, data_dir, "app_listings")).select(
         "controller", F.col("name").alias("application"), F.col("id").alias("application_id"))
-    seg = (table(spark, data_dir, "transactions")
-           .select("application", F.explode("segments").alias("s"))
-           .select("application", F.col("s")["tier"].alias("tier"), F.col("s")["node"].alias("node"))
-           .where(F.col("tier").isNotNull()))
-    nodes = (seg.groupBy("application", "tier", "node").agg(F.count(F.lit(1)).alias("calls"))
-             .groupBy("application", "tier")
-             .agg(F.sort_array(F.collect_list(F.struct("node", "calls"))).alias("nodes")))
-    tiers = (nodes.groupBy("application")
-             .agg(F.sort_array(F.collect_list(F.struct("tier", "nodes"))).alias("tiers")))
-    return apps.join(tiers, on="application", how="left").select(
-        "controller", "application", "application_id",
-        F.coalesce("tiers", F.array().cast("array<struct<tier:string,nodes:array<struct<node:string,calls:bigint>>>>"))
-        .alias("tiers"))
+    tiers = table(spark, data_dir, "tier_listings")
+    nodes = table(spark, data_dir, "node_listings").join(
+        tiers.select(*source, F.col("id").alias("tier_id"), F.lit(True).alias("listed")), [*source, "tier_id"], "left")
+    described = F.sort_array(F.collect_set(F.struct("name", "id", "type", "agent_type", "machine_name")))
+    placed = nodes.where("listed").groupBy(*source, F.col("tier_id").alias("id")).agg(described.alias("nodes"))
+    nested = tiers.join(placed, [*source, "id"], "left").groupBy(*source).agg(F.sort_array(F.collect_set(
+        F.struct("name", "id", "type", "agent_type", "number_of_nodes", "nodes"))).alias("tiers"))
+    others = nodes.where("listed IS NULL").groupBy(*source).agg(described.alias("other_nodes"))
+    return (apps.join(nested, source, "full").join(others, source, "full")
+            .select(*source, F.coalesce("application_id", F.lit(-1)).alias("application_id"), "tiers", "other_nodes"))
 
 
 def route_tables(spark: SparkSession, data_dir: str) -> DataFrame:

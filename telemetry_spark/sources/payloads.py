@@ -106,15 +106,32 @@ def decode_events(payloads: DataFrame) -> DataFrame:
     )
 
 
+def plain_cells(body: Column, place: Column, results: Column) -> Column:
+    """The cell matrix ``results`` of one element of the body, with nested cells null.
+
+    A decoded string such as ``[404] not found`` looks like a nested value.
+    Only bodies with a string that begins so are parsed again, with types.
+    """
+    def nested(text: Column) -> Column:
+        return text.startswith("[") | text.startswith("{")
+
+    typed = F.get(F.from_json(body, "array<struct<results: array<array<variant>>>>"), place)["results"]
+    by_look = F.transform(results, lambda row: F.transform(row, lambda cell: F.when(~nested(cell), cell)))
+    by_type = F.transform(results, lambda row, i: F.transform(row, lambda cell, j: F.when(
+        ~nested(cell) | ~F.schema_of_variant(F.get(F.get(typed, i), j)).rlike("^(ARRAY|OBJECT)"), cell)))
+    return F.when(body.contains('"[') | body.contains('"{'), by_type).otherwise(by_look)
+
+
 def decode_search_results(payloads: DataFrame, keep_failed: bool = False) -> DataFrame:
     """One row per result element of each analytics response page.
 
     Cells are kept as text: strings as their value, numbers, booleans and
-    nested values as their JSON text, JSON null as null.  Elements with an
-    error or without results are dropped unless ``keep_failed``.
+    nested values as their JSON text, JSON null as null.  ``texts`` has the
+    same cells without the nested ones.  Elements with an error or without
+    results are dropped unless ``keep_failed``.
     """
     r = F.col("r")
-    exploded = _explode_body(payloads, schemas.SEARCH_BODY, "r")
+    exploded = _explode_body(payloads.withColumn("_text", F.col("body")), schemas.SEARCH_BODY, "r")
     out = exploded.select(
         *_provenance(payloads),
         F.col("_pos").alias("result_no"),
@@ -123,6 +140,7 @@ def decode_search_results(payloads: DataFrame, keep_failed: bool = False) -> Dat
         F.coalesce(r["total"], F.lit(0).cast("long")).alias("total"),
         r["fields"].alias("fields"),
         r["results"].alias("results"),
+        plain_cells(F.col("_text"), F.col("_pos"), r["results"]).alias("texts"),
     )
     if not keep_failed:
         out = out.where(F.col("error").isNull() & F.col("results").isNotNull())

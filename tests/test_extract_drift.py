@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 from telemetry_spark.operators.conform import schema_drift
-from telemetry_spark.plans import selection
+from telemetry_spark.plans import exports, maintenance, selection
+from telemetry_spark.plans.common import table
+from telemetry_spark.sinks.tables import declared
 from telemetry_spark.sources.extract import extract_partitioned
 
 
@@ -49,12 +51,25 @@ def test_schema_drift_classes(spark):
                    "D": ("missing", "add column"), "e": ("wrong_type", "report"), "x": ("extra", "none")}
 
 
-def test_topology_nests_tiers_and_nodes(spark, sf_dir):
-    topo = selection.build_topology(spark, sf_dir)
-    listed = selection.union_applications(spark, sf_dir)
-    assert topo.count() == listed.count()
-    for r in topo.collect():
-        tiers = [t["tier"] for t in r["tiers"]]
-        assert tiers == sorted(tiers) and len(tiers) == len(set(tiers))
-        for t in r["tiers"]:
-            assert all(n["calls"] > 0 for n in t["nodes"])
+def test_topology_has_every_listed_tier_and_node_once(spark, sf_dir):
+    topology = selection.build_topology(spark, sf_dir).collect()
+    listed = {(r.controller, r.application) for r in topology}
+    assert len(listed) == len(topology)
+    assert {(r.controller, r.application) for r in selection.attach_application_ids(spark, sf_dir).where("application_id <> -1").select(
+        "controller", "application").collect()} <= listed
+    tiers = [t.id for r in topology for t in r.tiers or ()]
+    placed = [(t.id, n.id) for r in topology for t in r.tiers or () for n in t.nodes or ()]
+    others = [n.id for r in topology for n in r.other_nodes or ()]
+    assert sorted(tiers) == sorted(r.id for r in table(spark, sf_dir, "tier_listings").collect())
+    nodes = {r.id: r.tier_id for r in table(spark, sf_dir, "node_listings").collect()}
+    assert sorted([n for _, n in placed] + others) == sorted(nodes)
+    assert all(nodes[n] == t for t, n in placed) and all(nodes[n] not in tiers for n in others) and others
+
+
+def test_older_tables_are_compared_with_the_declared_layout(spark, tmp_path):
+    target = exports.ExportTarget(str(tmp_path / "tables"), str(tmp_path / "control"))
+    old = spark.createDataFrame([("shop_events", "c", "s", 1)], "target_table string, controller string, summary string, id long")
+    target.tables(spark, "event").put(old, ["controller"], declared(old, {"controller": 50, "summary": 60}, ["summary"]))
+    got = {r.column_name: r.status for r in maintenance.table_drift(spark, target).where("table_name = 'shop_events'").collect()}
+    assert got["summary"] == "wrong_size" and got["severity"] == "missing"
+    assert got["id"] == "wrong_nullability" and len(got) == 12

@@ -65,8 +65,17 @@ def test_windows_with_failed_captures_are_held(spark):
 
 
 def test_search_cells_and_names_stay_apart(spark):
-    texts = spark.createDataFrame([("[ERROR] timeout",), ('{"a":1}',), ("[1]",), ("plain",)], "t string")
-    assert [r[0] for r in texts.select(SR.typed_cell(F.col("t"), "string")).collect()] == ["[ERROR] timeout", None, None, "plain"]
+    # Made-up results: strings that look like nested values, and nested values.
+    for odd in ('"[404] not found"', '"plain"'):
+        body = ('[{"fields":[{"label":"s","type":"string"},{"label":"n","type":"integer"}],'
+                f'"results":[[{odd},1],["[ERROR] timeout","12.0"],["[1,2]",null],[[1, 2],[3]],[{{"a":1}},{{}}],[null,"x"]]}}]')
+        if odd == '"plain"':
+            body = body.replace('"[ERROR] timeout"', '"timeout"').replace('"[1,2]"', '"1,2"')
+        page = spark.createDataFrame([(1, "a", "s", 0, 0, 9, body)], "request_id long, account string, search_name string, "
+                                     "page_no int, window_start long, window_end long, body string")
+        rows = SR.tabulate_results(SR.kept_result_rows(page)).orderBy("row_no").select("s", "n").collect()
+        want = ["[404] not found", "[ERROR] timeout", "[1,2]"] if "404" in odd else ["plain", "timeout", "1,2"]
+        assert [r.s for r in rows] == [*want, None, None, None] and [r.n for r in rows] == [1, 12, None, None, None, None]
     names = unique_names(["a" * 40, "a" * 39 + "b", "order_", "ab"], ["ab"], 30)
     assert len(set(names)) == 4 and "ab" not in names and all(len(n) <= 30 for n in names)
 
@@ -77,6 +86,12 @@ def test_implicit_grouping_before_order_and_limit(spark):
     got = SR.run_search(spark, "SELECT name, count(*) AS n FROM rows ORDER BY n DESC LIMIT 1", {"rows": (rows, "t")},
                         0, 2_000_000_000_000).collect()
     assert [(r.name, r.n) for r in got] == [("x", 2)]
+    got = SR.run_search(spark, "SELECT count(*) AS n FROM (SELECT * FROM rows ORDER BY t) ORDER BY round(abs(count(*)), 1)",
+                        {"rows": (rows, "t")}, 0, 2_000_000_000_000).collect()
+    assert [r.n for r in got] == [3]
+    got = SR.run_search(spark, "SELECT name, count(*) AS n FROM rows ORDER BY round(abs(count(*)), 1)", {"rows": (rows, "t")},
+                        0, 2_000_000_000_000).collect()
+    assert [(r.name, r.n) for r in got] == [("y", 1), ("x", 2)]
 
 
 def test_each_search_has_its_own_checkpoint(spark, sf_dir, tmp_path):
