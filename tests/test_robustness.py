@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import functions as F
-
 from telemetry_spark.functions.names import unique_names
 from telemetry_spark.operators import searches as SR
 from telemetry_spark.operators.flatten import METRIC_KEY
