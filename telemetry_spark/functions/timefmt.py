@@ -13,7 +13,7 @@ def readable(ms: Column) -> Column:
     return F.concat(F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd_HH:mm:ss"), F.lit("_UTC"))
 
 
-def floor_to(ms: Column, step_ms: int) -> Column:
+def floor_to(ms: Column, step_ms: int | Column) -> Column:
     """Start of the epoch-aligned bucket of ``step_ms`` holding ``ms``."""
     return ms - F.pmod(ms, F.lit(step_ms))
 
