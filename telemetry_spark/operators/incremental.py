@@ -98,6 +98,18 @@ def slice_by_windows(rows: DataFrame, windows: DataFrame, time_col: str,
     return joined.where((F.col(time_col) >= F.col("window_start")) & (F.col(time_col) < F.col("window_end")))
 
 
+def slice_series(series: DataFrame, windows: DataFrame, column: str, time_field: str) -> DataFrame:
+    """Keep of each series' array ``column`` what lies in its source's ``[window_start, window_end)``.
+
+    Windows are joined once for a series instead of once for each of its
+    points, and points outside of them are gone before the array is exploded.
+    A source with several windows gets its series once for each.
+    """
+    w = windows.where("planned").select("controller", "application", "window_start", "window_end")
+    joined = series.drop("window_start", "window_end").join(checked_broadcast(w), ["controller", "application"])
+    return joined.withColumn(column, F.filter(column, lambda p: (p[time_field] >= F.col("window_start")) & (p[time_field] < F.col("window_end"))))
+
+
 def matching_checkpoints(checkpoints: DataFrame, controller: str | None = None, application: str | None = None,
                          datatype: str | None = None) -> DataFrame:
     """Checkpoints whose keys equal those given, ignoring case; a key that is left out matches all."""

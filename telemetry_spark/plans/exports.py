@@ -148,17 +148,24 @@ def governed_sources(payloads: DataFrame, rules: DataFrame, datatype: str) -> Da
     return covered.withColumn("datatype", F.lit(datatype))
 
 
-def governed_metric_points(series: DataFrame, rules: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Point occurrences of series kept by their source's rule, with the rule's target table."""
+def governed_metric_points(series: DataFrame, rules: DataFrame, sources: DataFrame | None = None,
+                           windows: DataFrame | None = None) -> DataFrame:
+    """Point occurrences of series kept by their source's rule, with the rule's target table.
+
+    With ``windows``, only points inside their source's windows, with ``window_start``.
+    """
     kept = SE.governed(drop_missing_metrics(series), rules, sources).where(SE.metric_pattern_filter())
     kept = kept.withColumn("target_table", F.coalesce(F.col("rule_metric_table"), F.lit("metric")))
-    return flatten_metrics(kept, extra=("request_id", "fetched_at", "target_table"))
+    extra = ("request_id", "fetched_at", "target_table")
+    if windows is None:
+        return flatten_metrics(kept, extra)
+    return flatten_metrics(INC.slice_series(kept, windows, "points", "startTimeInMillis"), (*extra, "window_start"))
 
 
 def selected_metrics(payloads: DataFrame, rules: DataFrame, windows: DataFrame) -> DataFrame:
     """Points inside their source's windows as its rule selects them, latest fetch winning."""
-    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
-    rows = latest_by_key(INC.slice_by_windows(occ, windows, "starttimeinmillis"), METRIC_KEY, tiebreak=("series_no", "point_no"))
+    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads, windows)
+    rows = latest_by_key(occ, METRIC_KEY, tiebreak=("series_no", "point_no"))
     return rows.select("target_table", "window_start", *schemas.METRIC_COLUMNS)
 
 
@@ -219,10 +226,10 @@ def baseline_export(spark: SparkSession, data_dir: str, now_ms: int = AS_OF_MS,
     defs = selected_definitions(table(spark, data_dir, "baseline_defs"), ruled)
     fetched = payloads.join(checked_broadcast(defs), on=["controller", "application", "baseline_id"], how="inner")
     series = purge_empty_baselines(P.decode_baseline_series(fetched))
-    flat = flatten_baselines(series, extra=("request_id", "fetched_at", "target_table"))
+    flat = flatten_baselines(INC.slice_series(series, windows, "timeslices", "startTime"),
+                             extra=("request_id", "fetched_at", "target_table", "window_start"))
     key = ("controller", "application", "baseline", "metricid", "starttimeinmillis")
-    rows = latest_by_key(INC.slice_by_windows(flat, windows, "starttimeinmillis"), key,
-                         tiebreak=("series_no", "slice_no"))
+    rows = latest_by_key(flat, key, tiebreak=("series_no", "slice_no"))
     out = rows.select("target_table", "window_start", *schemas.BASELINE_COLUMNS)
     target.tables(spark, "baseline").put(out, LOAD_PARTITIONS, declared(out, schemas.METRIC_WIDTHS, schemas.BASELINE_COLUMNS))
     return exported(spark, target, "baseline", ("target_table", *schemas.BASELINE_COLUMNS))
@@ -323,22 +330,27 @@ def rewind_and_replay(spark: SparkSession, data_dir: str, controller: str = "ctl
     return reloaded.select(*schemas.METRIC_COLUMNS)
 
 
-def late_points(payloads: DataFrame, rules: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Selected points before their source's checkpoint that were first fetched after the load that should have read them.
+def captured_late(rows: DataFrame, payloads: DataFrame, key: tuple[str, ...], time_col: str, datatype: str, checkpoints: DataFrame,
+                  tiebreak: tuple[str, ...]) -> DataFrame:
+    """The latest version of rows before their source's checkpoint that were first fetched after the load that should have read them.
 
     That load ran no earlier than the settle delay after the checkpoint.
     """
-    occ = governed_metric_points(P.decode_metric_series(payloads), rules, payloads)
-    sources = INC.with_checkpoint(payloads.select("controller", "application").distinct().withColumn(
-        "datatype", F.lit(schemas.METRIC_DATA)), checkpoints).where("checkpoint IS NOT NULL")
-    before = occ.join(checked_broadcast(sources.drop("datatype")), ["controller", "application"]).where(
-        "starttimeinmillis < checkpoint")
-    order = F.struct("fetched_at", "request_id", "series_no", "point_no")
-    values = ["target_table", *(c for c in schemas.METRIC_COLUMNS if c not in METRIC_KEY)]
+    sources = INC.with_checkpoint(payloads.select("controller", "application").distinct().withColumn("datatype", F.lit(datatype)),
+                                  checkpoints).where("checkpoint IS NOT NULL").drop("datatype")
+    before = rows.join(checked_broadcast(sources), ["controller", "application"]).where(F.col(time_col) < F.col("checkpoint"))
     loaded = F.timestamp_millis(F.col("checkpoint") + INC.DEFAULT_DELAY_MS)
-    found = before.groupBy(*METRIC_KEY).agg(F.max_by(F.struct(*values), order).alias("_latest"),
-                                            F.bool_and(F.col("fetched_at") >= loaded).alias("_late")).where("_late")
-    return found.select(*METRIC_KEY, "_latest.*").select("target_table", *schemas.METRIC_COLUMNS)
+    values = [c for c in rows.columns if c not in key]
+    found = before.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct("fetched_at", "request_id", *tiebreak)).alias("_latest"),
+                                     F.bool_and(F.col("fetched_at") >= loaded).alias("_late")).where("_late")
+    return found.select(*key, "_latest.*")
+
+
+def add_late(store: TableStore, late: DataFrame, key: tuple[str, ...], widths: dict[str, int], required: tuple[str, ...]) -> None:
+    """Add the rows that no table of the store has yet; they belong to no load window."""
+    new = late.join(store.read().select(*key), list(key), "left_anti") if store.tables() else late
+    rows = new.select("target_table", F.lit(None).cast("long").alias("window_start"), *(c for c in late.columns if c != "target_table"))
+    store.put(rows, LOAD_PARTITIONS, declared(rows, widths, required), append=True)
 
 
 def late_data_repair(spark: SparkSession, data_dir: str, target: ExportTarget | None = None) -> DataFrame:
@@ -348,14 +360,27 @@ def late_data_repair(spark: SparkSession, data_dir: str, target: ExportTarget |
     nothing.  Checkpoints and stored windows stay as they are.
     """
     target = target or ExportTarget.fresh(spark, "late_data_repair")
+    payloads = captures(spark, data_dir, "metric_payloads")
     checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
-    late = late_points(captures(spark, data_dir, "metric_payloads"), table(spark, data_dir, "app_rules"), checkpoints).checkpoint()
-    store = target.tables(spark, "metric")
-    new = late
-    if store.tables():
-        new = late.join(store.read().select(*METRIC_KEY), list(METRIC_KEY), "left_anti")
-    rows = new.select("target_table", F.lit(None).cast("long").alias("window_start"), *schemas.METRIC_COLUMNS)
-    store.put(rows, LOAD_PARTITIONS, declared(rows, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS), append=True)
+    points = governed_metric_points(P.decode_metric_series(payloads), table(spark, data_dir, "app_rules"), payloads)
+    late = captured_late(points, payloads, METRIC_KEY, "starttimeinmillis", schemas.METRIC_DATA, checkpoints, ("series_no", "point_no")).select(
+        "target_table", *schemas.METRIC_COLUMNS).checkpoint()
+    add_late(target.tables(spark, "metric"), late, METRIC_KEY, schemas.METRIC_WIDTHS, schemas.METRIC_COLUMNS)
+    return late
+
+
+def late_event_repair(spark: SparkSession, data_dir: str, target: ExportTarget | None = None) -> DataFrame:
+    """Add late events to the target tables, as :func:`late_data_repair` does for metrics; returns all late events."""
+    target = target or ExportTarget.fresh(spark, "late_event_repair")
+    payloads = captures(spark, data_dir, "event_payloads")
+    checkpoints = control.read_control(spark, target.control_root, table(spark, data_dir, "checkpoints"))
+    events = governed_events(P.decode_events(payloads), table(spark, data_dir, "app_rules"), table(spark, data_dir, "event_catalog"), payloads)
+    found = captured_late(events.select(*EVENT_KEY, "request_id", "fetched_at", "event_no", "target_table", "eventtime", "type", "subtype",
+                                        "severity", "summary", "triggeredentity", "affectedentities"),
+                          payloads, EVENT_KEY, "eventtime", schemas.EVENT_DATA, checkpoints, ("event_no",))
+    late = flatten_events(found, extra=("target_table",)).checkpoint()
+    required = tuple(c for c in schemas.EVENT_COLUMNS if c not in schemas.EVENT_NULLABLE)
+    add_late(target.tables(spark, "event"), late, EVENT_KEY, schemas.EVENT_WIDTHS, required)
     return late
 
 
@@ -477,7 +502,7 @@ def search_capture_export(spark: SparkSession, data_dir: str,
     for name, table_name in targets.items():
         one = rows.where(F.col("search_name") == name)
         fields = SR.search_fields(one)
-        names = SR.postgresql_columns(spark, [label for label, _ in fields])
+        names = SR.legal_columns(spark, [label for label, _ in fields])
         typed = SR.tabulate_results(one, fields, names)
         path = f"{target.data_root}/{table_name}"
         if files.path_exists(spark, path):  # a repeated run adds only what is new
@@ -587,6 +612,16 @@ FROM seen WHERE starttimeinmillis < checkpoint AND epoch_us(first_fetch) >= (che
 QUALIFY row_number() OVER (PARTITION BY controller, application, metricid, starttimeinmillis
                            ORDER BY fetched_at DESC, request_id DESC, series_no DESC, point_no DESC) = 1"""
 
+LATE_EVENT_REPAIR_SQL = f"""WITH {EVENT_ROWS}, {EVENT_RULES_FILTER},
+cp AS (SELECT lower(controller) AS c, lower(application) AS a, max(lastruntimestamp) AS checkpoint FROM checkpoints
+       WHERE lower(datatype) = 'eventdata' GROUP BY ALL),
+seen AS (SELECT egov.*, checkpoint, min(fetched_at) OVER (PARTITION BY controller, application, id) AS first_fetch
+         FROM egov JOIN cp ON lower(controller) = c AND lower(application) = a WHERE eventtime < checkpoint)
+SELECT target_table, controller, application, id, eventtime, type, subtype, severity, summary, triggeredentityid, triggeredentityname,
+       triggeredentitytype, eventtimestamp
+FROM seen WHERE epoch_us(first_fetch) >= (checkpoint + 300000) * 1000
+QUALIFY row_number() OVER (PARTITION BY controller, application, id ORDER BY fetched_at DESC, request_id DESC, event_no DESC) = 1"""
+
 # Windows that a load at 2026-10-31T23:00Z stores, and the points of each.
 FINISH_METRIC_LOAD_SQL = f"""WITH {METRIC_OCCURRENCES}, {METRIC_RULES},
 src AS (SELECT DISTINCT p.controller, p.application FROM metric_payloads p),

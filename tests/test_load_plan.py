@@ -92,6 +92,19 @@ def test_late_points_are_added_once(spark, scale, tmp_path):
     assert stored.join(late, list(METRIC_KEY), "left_semi").count() == len(before)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_events_are_added_once(spark, scale, tmp_path):
+    data, target = str(data_root() / scale), target_at(tmp_path)
+    late = exports.late_event_repair(spark, data, target)
+    assert_same(late, duck(data), exports.LATE_EVENT_REPAIR_SQL)
+    assert late.count()
+    exports.late_event_repair(spark, data, target)
+    exports.event_export(spark, data, target=target)
+    stored = target.tables(spark, "event").read()
+    assert stored.count() == stored.select(*EVENT_KEY).distinct().count()
+    assert stored.join(late, list(EVENT_KEY), "left_semi").count() == late.count()
+
+
 def test_a_rewind_that_stops_is_mended_by_the_next_load(spark, sf_dir, tmp_path, monkeypatch):
     target = target_at(tmp_path)
     exports.metric_export(spark, sf_dir, target=target)

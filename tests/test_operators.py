@@ -63,7 +63,7 @@ def test_match_paths_brute_force(spark):
 
 def test_postgresql_column_names(spark):
     labels = ["transactionName", "segments.tier", "count(*)", "95th pct", "startTimestamp", "a.b", "a_b", "a_b!"]
-    assert SR.postgresql_columns(spark, labels) == [
+    assert SR.legal_columns(spark, labels) == [
         "transactionname", "segments_tier", "count_c", "a95thpct", "starttimestamp_2", "a_b", "a_b_2", "a_b_3"]
 
 
