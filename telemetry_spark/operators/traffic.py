@@ -56,15 +56,15 @@ def call_volume_forecast(transactions: DataFrame, now_ms: int, weeks: int = 4, p
     weekly rhythm, and those with few calls stay near their mean instead of repeating chance.
     An application counts from its first call in the learning weeks, but for a day at least.
 
-    Repeated deliveries are merged within the weeks that are read; after
-    that there is one row per application and hour.
+    Repeated deliveries are merged within the weeks that are read.  What is
+    left, one row per application and hour, is saved, as both the forecasts and the true numbers need it.
     """
     now = now_ms // HOUR_MS
     before = transactions.where(F.col("eventTimestamp") < F.timestamp_millis(F.lit(now_ms)))
     since = F.timestamp_millis(F.lit((now - (weeks + 1) * WEEK_HOURS) * HOUR_MS))
     hour = F.floor(F.unix_millis("eventTimestamp") / HOUR_MS)
     hourly = unique_transactions(before.where(F.col("eventTimestamp") >= since).select(
-        "requestGUID", "application", hour.alias("hour"))).groupBy("application", "hour").agg(F.count("*").alias("calls"))
+        "requestGUID", "application", hour.alias("hour"))).groupBy("application", "hour").agg(F.count("*").alias("calls")).checkpoint()
     starts = F.explode(F.array(*(F.lit(s).cast("long") for s in (now - WEEK_HOURS, now))))
     # Hours are told by their place in the week that starts with the forecast.
     learnt = hourly.select("*", starts.alias("start")).where(
