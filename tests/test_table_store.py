@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from telemetry_spark import session
 from telemetry_spark.sinks.tables import Field, TableStore, declared, evolved
 
 ROWS = "target_table string, app string, day long, v long, s string"
@@ -77,3 +78,22 @@ def test_columns_are_added_and_widened_but_rules_stay(store, spark):
     store.put(more, ["app", "day"])
     assert {r.v: r.extra for r in store.read(["m"]).collect()} == {1: None, 2: None, 3: None, 5: 1.5}
     assert ("m", "extra", "double", None, True) in set(map(tuple, store.columns().collect()))
+
+
+def test_writes_bound_what_a_task_sorts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", dict.fromkeys(session.TASK_BYTES, 200_000))
+    before = {key: spark.conf.get(key) for key in session.TASK_BYTES}
+    # Text without repeats, so that the rows of the one partition take over a megabyte.
+    rows = spark.range(50_000).selectExpr("'t' AS target_table", "1 AS day", "id", "sha2(string(id), 256) AS text")
+    TableStore(spark, str(tmp_path)).put(rows, ["day"])
+    stored = TableStore(spark, str(tmp_path)).read()
+    assert stored.count() == 50_000 and len(stored.inputFiles()) > 1
+    assert {key: spark.conf.get(key) for key in session.TASK_BYTES} == before
+    smallest = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(smallest, "64k")
+    try:
+        with session.bounded_tasks(spark):
+            assert spark.conf.get(smallest) in ("65536", "65536b")
+        assert spark.conf.get(smallest) in ("64k", "65536b")
+    finally:
+        spark.conf.set(smallest, before[smallest])
